@@ -43,12 +43,13 @@ def parts_well_formed(parts) -> Column:
 def plain_number(v) -> Column:
     """Shortest decimal text that reads back as the same double, without an exponent (0.0001, -122.43, 47)."""
     v = _col(v)
-    as_decimal = v.cast("string").cast("decimal(38,28)")
-    text = F.call_function("to_char", as_decimal, F.lit("S" + "9" * 10 + "D" + "9" * 28))
-    text = F.regexp_replace(F.regexp_replace(F.trim(text), r"0+$", ""), r"\.$", "")
-    text = F.regexp_replace(text, r"^\+", "")
-    text = F.regexp_replace(text, r"^(-?)\.", "$10.")
-    return F.when(text.isin("", "-", "-0"), F.lit("0")).otherwise(text)
+    text = v.cast("string")
+    plain = F.regexp_replace(text, r"\.0$", "")
+    # Exponent form (1.0E-4): expand through a wide decimal and drop trailing zeros.
+    expanded = F.call_function("to_char", text.cast("decimal(38,28)"), F.lit("S" + "9" * 10 + "D" + "9" * 28))
+    expanded = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.trim(expanded), r"0+$", ""), r"\.$", ""), r"^\+", "")
+    expanded = F.regexp_replace(expanded, r"^(-?)\.", "$10.")
+    return F.when(v == 0, F.lit("0")).when(text.contains("E"), expanded).otherwise(plain)
 
 
 def _ring_wkt(ring: Column) -> Column:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_CELL_SIZE = 0.0025  # degrees
+DEFAULT_CELL_SIZE = 0.005  # degrees
 DEFAULT_BROADCAST_EDGE_LIMIT = 2_000_000  # edges (~40 bytes each) kept in one broadcast copy
 _EPS = 1e-9
 _EXACT = "decimal(21,15)"
@@ -56,9 +56,10 @@ def _crosses(e, x, y, xe=None, ye=None) -> Column:
 
 
 def _on_edge(e, x, y, xe=None, ye=None) -> Column:
-    return ((_cross_sign(e, x, y, xe, ye) == 0)
-            & (x >= F.least(e["ax"], e["bx"])) & (x <= F.greatest(e["ax"], e["bx"]))
-            & (y >= F.least(e["ay"], e["by"])) & (y <= F.greatest(e["ay"], e["by"])))
+    # Cheap box comparisons first: ``And`` short-circuits, so the cross product runs only near the edge.
+    return ((x >= F.least(e["ax"], e["bx"])) & (x <= F.greatest(e["ax"], e["bx"]))
+            & (y >= F.least(e["ay"], e["by"])) & (y <= F.greatest(e["ay"], e["by"]))
+            & (_cross_sign(e, x, y, xe, ye) == 0))
 
 
 def strictly_inside(edges: Column, x: Column, y: Column, xe: Column | None = None, ye: Column | None = None) -> Column:
@@ -90,20 +91,22 @@ def polygon_cells(polygons: DataFrame, attrs: list[str], parts_col: str = "parts
     x1 = (F.col("cell_x") + 1) * s + _EPS
     y0 = F.col("cell_y") * s - _EPS
     y1 = (F.col("cell_y") + 1) * s + _EPS
-    band = F.filter("_edges", lambda e: (F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1)
-                    & (F.greatest(e["ax"], e["bx"]) >= x0))
-    p = p.withColumn("_band", band)
-    touched = F.exists("_band", lambda e: F.least(e["ax"], e["bx"]) <= x1)
+    # A cell no edge touches is wholly inside or wholly outside the part: test its centre once.
+    touched = F.exists("_edges", lambda e: (F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1)
+                       & (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ax"], e["bx"]) <= x1))
     cx = (F.col("cell_x") + 0.5) * s
     cy = (F.col("cell_y") + 0.5) * s
-    centre_inside = F.size(F.filter("_band", lambda e: _crosses(e, cx, cy))) % 2 == 1
+    centre_inside = F.size(F.filter("_edges", lambda e: _crosses(e, cx, cy))) % 2 == 1
     p = p.withColumn("_mode", F.when(touched, F.lit(2)).when(centre_inside, F.lit(1)).otherwise(F.lit(0)))
     p = p.where(F.col("_mode") > 0)
+    # Edges a rightward ray from a point of the cell can meet: the cell's horizontal band, right of its left side.
+    band = F.filter("_edges", lambda e: (F.greatest(e["ay"], e["by"]) >= y0) & (F.least(e["ay"], e["by"]) <= y1)
+                    & (F.greatest(e["ax"], e["bx"]) >= x0))
+    p = p.withColumn("_band", F.when(F.col("_mode") == 2, band))
+    empty = F.array().cast("array<array<struct<ax:double,ay:double,bx:double,by:double>>>")
     return (p.groupBy(*attrs, "cell_x", "cell_y")
-            .agg(F.max(F.col("_mode") == 1).alias("full"),
-                 F.collect_list(F.when(F.col("_mode") == 2, F.col("_band"))).alias("parts"))
-            .withColumn("parts", F.when(F.col("full"), F.array().cast("array<array<struct<ax:double,ay:double,bx:double,by:double>>>"))
-                        .otherwise(F.col("parts"))))
+            .agg(F.max(F.col("_mode") == 1).alias("full"), F.collect_list("_band").alias("parts"))
+            .withColumn("parts", F.when(F.col("full"), empty).otherwise(F.col("parts"))))
 
 
 def point_cell(lon: Column, lat: Column, cell_size: float = DEFAULT_CELL_SIZE) -> tuple[Column, Column]:
@@ -121,7 +124,8 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, attrs: list[
     ``how='inner'`` keeps matches only. A point in k polygons yields k rows. ``attrs`` must not clash with
     the point columns.
     """
-    cells = polygon_cells(polygons, attrs, parts_col, cell_size)
+    # The index is bounded by the map, not by the points; it is cached so the size check and the join share it.
+    cells = polygon_cells(polygons, attrs, parts_col, cell_size).cache()
     renamed = cells.select(*[F.col(a).alias(a) for a in attrs], F.col("cell_x").alias("_pcx"),
                            F.col("cell_y").alias("_pcy"), F.col("full").alias("_full"), F.col("parts").alias("_pparts"))
     edge_total = renamed.agg(F.sum(F.aggregate("_pparts", F.lit(0), lambda a, q: a + F.size(q))).alias("n"),

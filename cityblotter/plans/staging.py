@@ -22,20 +22,27 @@ CRIME_TIMES = ["offense_start_datetime", "report_datetime", "offense_end_datetim
 
 # ---------------------------------------------------------------- fire
 
-def typed_fire(landed: DataFrame) -> DataFrame:
-    """Every landed fire row bound to the feed layout and typed (no deduplication)."""
-    b = bind_by_position(landed, FIRE_COLUMNS)
+def _type_fire(b: DataFrame, extra: list[str]) -> DataFrame:
     return b.select(
         "address", F.col("type").alias("fire_type"), parse_timestamp("datetime").alias("datetime"),
         parse_coordinate("latitude").alias("latitude"), parse_coordinate("longitude").alias("longitude"),
-        "report_location", "incident_number", F.lit("fire").alias("incident_type"))
+        "report_location", "incident_number", F.lit("fire").alias("incident_type"), *extra)
 
 
-def stage_fire(landed: DataFrame) -> DataFrame:
-    """One typed row per incident number (all NULL numbers are one key), tagged ``fire``."""
+def typed_fire(landed: DataFrame) -> DataFrame:
+    """Every landed fire row bound to the feed layout and typed (no deduplication)."""
+    return _type_fire(bind_by_position(landed, FIRE_COLUMNS), [])
+
+
+def stage_fire(landed: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per incident number (all NULL numbers are one key), tagged ``fire``.
+
+    ``keep_raw`` names landed fields whose text is also kept, as ``raw_<name>``, from the surviving row.
+    """
     b = bind_by_position(landed, FIRE_COLUMNS)
+    b = b.withColumns({f"raw_{c}": F.col(c) for c in keep_raw}) if keep_raw else b
     survivors = dedup_by_key(b, ["incident_number"], order=["datetime", "type", "address"])
-    return typed_fire(survivors).select(*STAGED_FIRE_COLUMNS)
+    return _type_fire(survivors, [f"raw_{c}" for c in keep_raw])
 
 
 def stage_fire_calls(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -60,13 +67,18 @@ def type_crime_fields(df: DataFrame) -> DataFrame:
     })
 
 
-def stage_crime(landed: DataFrame) -> DataFrame:
-    """One typed row per report number (lowest offense id survives), renamed and tagged ``crime``."""
+def stage_crime(landed: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per report number (lowest offense id survives), renamed and tagged ``crime``.
+
+    ``keep_raw`` names repaired fields whose text is also kept, as ``raw_<name>``.
+    """
     rep = repaired_crime(landed)
+    rep = rep.withColumns({f"raw_{c}": F.col(c) for c in keep_raw}) if keep_raw else rep
     survivors = dedup_by_key(rep, ["report_number"], order=["offense_id"])
     typed = type_crime_fields(survivors).withColumnsRenamed(
         {"_100_block_address": "address", "offense_start_datetime": "datetime"})
-    return typed.withColumn("incident_type", F.lit("crime")).select(*STAGED_CRIME_COLUMNS)
+    return (typed.withColumn("incident_type", F.lit("crime"))
+            .select(*STAGED_CRIME_COLUMNS, *[f"raw_{c}" for c in keep_raw]))
 
 
 def stage_crime_offenses(spark: SparkSession, tables_root: str) -> DataFrame:
