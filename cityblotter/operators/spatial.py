@@ -114,6 +114,31 @@ def point_cell(lon: Column, lat: Column, cell_size: float = DEFAULT_CELL_SIZE) -
     return (F.floor(lon.cast("double") / s), F.floor(lat.cast("double") / s))
 
 
+_INDEX_CACHE: dict = {}
+
+
+def _cell_index(polygons: DataFrame, attrs: list[str], parts_col: str, cell_size: float, limit: int):
+    """The cell index of a polygon layer and whether it is small enough to broadcast.
+
+    The index is bounded by the map, not by the points. It is cached and kept per session and polygon plan
+    (semantic hash), so the size check, the join and later jobs over the same map share one build.
+    """
+    spark = polygons.sparkSession
+    key = (spark.sparkContext.applicationId, polygons.semanticHash(), tuple(attrs), parts_col, float(cell_size), limit)
+    hit = _INDEX_CACHE.get(key)
+    if hit is not None:
+        return hit
+    cells = polygon_cells(polygons, attrs, parts_col, cell_size)
+    renamed = cells.select(*[F.col(a).alias(a) for a in attrs], F.col("cell_x").alias("_pcx"),
+                           F.col("cell_y").alias("_pcy"), F.col("full").alias("_full"),
+                           F.col("parts").alias("_pparts")).cache()
+    size = renamed.agg(F.sum(F.aggregate("_pparts", F.lit(0), lambda a, q: a + F.size(q))).alias("n"),
+                       F.count(F.lit(1)).alias("rows")).first()
+    small = (size["n"] or 0) + (size["rows"] or 0) <= limit
+    _INDEX_CACHE[key] = (renamed, small)
+    return renamed, small
+
+
 def join_points_to_polygons(points: DataFrame, polygons: DataFrame, attrs: list[str], *,
                             lon: str = "longitude", lat: str = "latitude", parts_col: str = "parts",
                             how: str = "left", cell_size: float = DEFAULT_CELL_SIZE,
@@ -124,13 +149,7 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, attrs: list[
     ``how='inner'`` keeps matches only. A point in k polygons yields k rows. ``attrs`` must not clash with
     the point columns.
     """
-    # The index is bounded by the map, not by the points; it is cached so the size check and the join share it.
-    cells = polygon_cells(polygons, attrs, parts_col, cell_size).cache()
-    renamed = cells.select(*[F.col(a).alias(a) for a in attrs], F.col("cell_x").alias("_pcx"),
-                           F.col("cell_y").alias("_pcy"), F.col("full").alias("_full"), F.col("parts").alias("_pparts"))
-    edge_total = renamed.agg(F.sum(F.aggregate("_pparts", F.lit(0), lambda a, q: a + F.size(q))).alias("n"),
-                             F.count(F.lit(1)).alias("rows")).first()
-    small = (edge_total["n"] or 0) + (edge_total["rows"] or 0) <= broadcast_edge_limit
+    renamed, small = _cell_index(polygons, attrs, parts_col, cell_size, broadcast_edge_limit)
     right = F.broadcast(renamed) if small else renamed
 
     cx, cy = point_cell(F.col(lon), F.col(lat), cell_size)

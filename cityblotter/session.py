@@ -51,3 +51,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Where stored tables go by default: the session's SQL warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def materialize(spark: SparkSession, df, purpose: str):
+    """Write ``df`` once to a fresh folder under the shared checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written copy, not from the raw inputs) and lets
+    several jobs share one computation.
+    """
+    path = scratch_path(spark, purpose)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
