@@ -14,7 +14,7 @@ from cityblotter.functions.geometry import parse_parts, parts_to_wkt
 from cityblotter.functions.parse import parse_coordinate, parse_timestamp
 from cityblotter.operators.conform import bind_by_position, repair_shifted_columns
 from cityblotter.operators.dedup import dedup_by_key
-from cityblotter.schemas import CRIME_COLUMNS, FIRE_COLUMNS, STAGED_CRIME_COLUMNS, STAGED_FIRE_COLUMNS
+from cityblotter.schemas import CRIME_COLUMNS, FIRE_COLUMNS, STAGED_CRIME_COLUMNS
 from cityblotter.sources.tables import read_table
 
 CRIME_TIMES = ["offense_start_datetime", "report_datetime", "offense_end_datetime"]

@@ -1,7 +1,6 @@
 import json
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cityblotter.functions.geometry import parse_parts, parts_to_wkt
 from cityblotter.operators.spatial import join_points_to_polygons
