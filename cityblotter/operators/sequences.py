@@ -15,16 +15,25 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 
 def epoch_seconds(ts) -> Column:
-    """Seconds since 1970-01-01 of a zone-less timestamp, with microsecond fraction."""
+    """Exact seconds (decimal, microsecond fraction) from 1970-01-01 00:00:00 to a zone-less wall time.
+
+    Built from the calendar fields, so it never depends on the session time zone (interval functions on
+    zone-less times can shift by an hour around daylight-saving changes in a non-UTC session).
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c) / F.lit(1e6)
+    days = F.unix_date(F.to_date(c)).cast("decimal(18,0)")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c)
 
 
 def seconds_between(start, end) -> Column:
-    """``end - start`` in seconds (fractional), for zone-less timestamps."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e) / F.lit(1e6)
+    """``end - start`` in seconds (fractional), for zone-less timestamps, independent of the session zone."""
+    return (epoch_seconds(end) - epoch_seconds(start)).cast("double")
+
+
+def hour_start(ts) -> Column:
+    """The zone-less timestamp truncated to its hour."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds: float, out: str = "session_start",
@@ -70,11 +79,12 @@ def gap_stats(df: DataFrame, keys: list[str], ts: str,
     e = df.withColumn("_t", epoch_seconds(ts)).withColumn("_b", F.floor(F.col("_t") / bucket_seconds))
     kb = keys + ["_b"]
     w = Window.partitionBy(*kb).orderBy("_t")
-    e = e.withColumn("_gap", F.timestamp_diff("SECOND", F.lag(ts).over(w), F.col(ts)))
+    e = e.withColumn("_gap", F.floor(F.col("_t") - F.lag("_t").over(w)))
     per_bucket = e.groupBy(*kb).agg(F.count(F.lit(1)).alias("_n"), F.max("_gap").alias("_g"),
-                                    F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+                                    F.min(ts).alias("_lo"), F.max(ts).alias("_hi"),
+                                    F.min("_t").alias("_lot"), F.max("_t").alias("_hit"))
     wk = Window.partitionBy(*keys).orderBy("_b")
-    per_bucket = per_bucket.withColumn("_edge", F.timestamp_diff("SECOND", F.lag("_hi").over(wk), F.col("_lo")))
+    per_bucket = per_bucket.withColumn("_edge", F.floor(F.col("_lot") - F.lag("_hit").over(wk)))
     return per_bucket.groupBy(*keys).agg(
         F.sum("_n").alias("events"), F.min("_lo").alias("first_ts"), F.max("_hi").alias("last_ts"),
         F.greatest(F.max("_g"), F.max("_edge")).alias("max_gap"))

@@ -17,6 +17,7 @@ from cityblotter.plans import feeds, inputs, staging, star
 from cityblotter.schemas import FIRE_COLUMNS
 from cityblotter.session import scratch_path
 from cityblotter.sources.feed import is_json_object, json_fields
+from cityblotter.operators.sequences import hour_start, seconds_between
 from cityblotter.streaming.runner import latest_per_key, read_batch_log, run_to_batch_log
 
 
@@ -49,7 +50,7 @@ def stream_fire_counts_hourly(spark: SparkSession, root: str, output: str | None
     run_to_batch_log(first_seen, out, ck, "update")
     schema = T.StructType([T.StructField("incident_number", T.StringType()), T.StructField("first_call", T.TimestampNTZType())])
     state = latest_per_key(read_batch_log(spark, out, schema), ["incident_number"])
-    return (state.groupBy(F.date_trunc("hour", "first_call").cast("timestamp_ntz").alias("window_start"))
+    return (state.groupBy(hour_start("first_call").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("calls")))
 
 
@@ -122,7 +123,7 @@ def stream_fetch_lateness(spark: SparkSession, root: str, output: str | None = N
     event = (F.when(F.col("feed") == "fire", parse_timestamp("datetime"))
              .when(F.col("feed") == "crime", parse_timestamp("offense_start_datetime")))
     s = s.withColumn("event_time", event).where(F.col("event_time").isNotNull())
-    lateness = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("fetched_at")) / F.lit(86_400_000_000.0)
+    lateness = seconds_between("event_time", "fetched_at") / 86400.0
     agg = (s.groupBy("feed", F.to_date("fetched_at").alias("fetch_day"))
            .agg(F.count(F.lit(1)).alias("records"), F.sum((lateness > late_days).cast("int")).cast("bigint").alias("late_records"),
                 F.max(lateness).alias("max_lateness_days")))
