@@ -31,6 +31,7 @@ ANCHOR = 24
 BLOCK_BYTES = 1 << 21
 BUCKET_BYTES = 1 << 22
 CROWDED = 256
+SORT_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 ELSEWHERE, OPEN, HOT = 1, 2, 4
 
@@ -126,7 +127,8 @@ class _Runs:
             for b in np.flatnonzero(size).tolist())])
 
     def open_units(self, flags: np.ndarray, buckets: int):
-        """What is sent as text: (entry, start, end, key) of whole runs, or of single windows where an anchor is hot."""
+        """What is open: (entry, start, end, key, id) of whole runs, or of single windows where an anchor is hot, and
+        which of them are sent; the others follow the one whose answer holds for them."""
         entry = np.flatnonzero((flags & (OPEN | ELSEWHERE)) == OPEN)
         start, end = self.start[self.holder[entry]], self.end[self.holder[entry]]
         key = self.anchor[entry]
@@ -136,9 +138,13 @@ class _Runs:
         start = start + shift
         end = np.where(hot, start + 1, end)
         key = np.where(hot, span_hashes(self.prefix, start, start + LENGTH), mix(key))
-        bucket = (key % U(buckets)).astype(np.int64)
-        order = np.lexsort((start, bucket))
-        return entry[order], start[order], end[order], key[order], bucket[order]
+        # A block asks once for a window that several of its documents hold, for the smallest of them.
+        ids = self.holder_ids()[entry]
+        order = np.lexsort((start, ids, np.where(hot, 0, np.arange(len(hot)) + 1), key, key % U(buckets)))
+        entry, start, end, key, ids, hot = (x[order] for x in (entry, start, end, key, ids, hot))
+        asked = np.ones(len(key), bool)
+        asked[1:] = ~hot[1:] | ~hot[:-1] | (key[1:] != key[:-1])
+        return entry, start, end, key, ids, asked
 
 
 def _ask_contents(buckets: int):
@@ -195,13 +201,14 @@ def _ask_windows(buckets: int):
         if not len(block):
             return schema.empty_table()
         runs = _Runs(_unpacked(block.column("rows")[0]), buckets)
-        entry, start, end, key, bucket = runs.open_units(runs.flags(_answers(answers, 0)), buckets)
-        ids, size, rows = runs.holder_ids()[entry], end - start, []
-        cut = np.searchsorted(bucket, np.arange(buckets + 1))
+        _, start, end, key, ids, asked = runs.open_units(runs.flags(_answers(answers, 0)), buckets)
+        start, end, key, ids = (x[asked] for x in (start, end, key, ids))
+        size, rows = end - start, []
+        cut = np.searchsorted((key % U(buckets)).astype(np.int64), np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(cut)).tolist():
             i, j = int(cut[b]), int(cut[b + 1])
             n = size[i:j] + LENGTH - 1
-            at = np.repeat(start[i:j] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            at = _spans(start[i:j], n)
             rows.append((b, block.column("block")[0].as_py(), j - i, _squeeze((key[i:j], 8), (ids[i:j], 8), (size[i:j], 8)),
                          pa.compress(runs.data[at].tobytes(), "zstd", asbytes=True), int(n.sum())))
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema) if rows else schema.empty_table()
@@ -226,21 +233,20 @@ class SuffixOrder:
         return low
 
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        """Whether suffix ``a`` stands before ``b``; equal ones do where ``or_equal``. The first byte decides most."""
-        x, y = self.data[a], self.data[b]
-        out = x < y
-        tied = np.flatnonzero(x == y)
-        a, b = a[tied], b[tied]
+        """Whether suffix ``a`` stands before ``b``; equal ones do where ``or_equal``."""
         n = self.common(a, b)
         at = np.minimum(n, self.length - 1)
-        out[tied] = np.where(n == self.length, or_equal[tied], self.data[a + at] < self.data[b + at])
-        return out
+        return np.where(n == self.length, or_equal, self.data[a + at] < self.data[b + at])
 
     def sort(self, start: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Order that sorts suffixes within each group: a mergesort that merges all groups' runs at once."""
-        order = np.argsort(group, kind="stable")
-        g = group[order]
-        first = np.flatnonzero(np.append(True, g[1:] != g[:-1])) if len(g) else np.zeros(0, np.int64)
+        """Order that sorts suffixes within each group.
+
+        A first pass sorts by the leading eight bytes; a mergesort then merges the runs of all that still tie at once.
+        """
+        lead = self.words(start)[0].byteswap()
+        order = np.lexsort((lead, group))
+        g, lead = group[order], lead[order]
+        first = np.flatnonzero(np.append(True, (g[1:] != g[:-1]) | (lead[1:] != lead[:-1]))) if len(g) else np.zeros(0, np.int64)
         size = np.diff(np.append(first, len(g)))
         base, size = np.repeat(first, size), np.repeat(size, size)
         width = 1
@@ -268,20 +274,9 @@ class SuffixOrder:
         return [word[start + i] for i in [*range(0, self.length - 7, 8), self.length - 8]]
 
 
-def _answer_windows(table: pa.Table) -> pa.Table:
-    """For each window of a bucket's contents, whether it also stands in a document of smaller id."""
-    sizes = table.column("n").to_numpy()
-    parts = [_unsqueeze(p.as_py(), int(n), 8, 8, 8) for p, n in zip(table.column("payload"), sizes)]
-    key, ids, count = (np.concatenate(x) for x in zip(*parts))
-    count = count.astype(np.int64)
-    data = np.frombuffer(b"".join(pa.decompress(t.as_py(), n, "zstd", asbytes=True) for t, n in
-                                  zip(table.column("texts"), table.column("n_bytes").to_pylist())), np.uint8)
-    unit = np.repeat(np.arange(len(count)), count)
-    step = np.arange(len(unit)) - np.repeat(np.cumsum(count) - count, count)
-    length = count + LENGTH - 1
-    start, doc = (np.cumsum(length) - length)[unit] + step, ids.view(np.int64)[unit]
+def repeated_windows(data: np.ndarray, start: np.ndarray, group: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each window of ``data`` also stands in a smaller ``doc`` of its group."""
     suffixes = SuffixOrder(data)
-    group = np.unique(key, return_inverse=True)[1][unit]
     order = suffixes.sort(start, group)
     s, g = start[order], group[order]
     same = np.zeros(len(s), bool)
@@ -289,7 +284,7 @@ def _answer_windows(table: pa.Table) -> pa.Table:
     same[near + 1] = suffixes.common(s[near], s[near + 1]) == LENGTH
     at = np.flatnonzero(same)
     if any((x != y).any() for x, y in zip(suffixes.words(s[at]), suffixes.words(s[at - 1]))):
-        # Two different strings have one hash: order this bucket by the bytes themselves.
+        # Two different strings have one hash: order these windows by the bytes themselves.
         order = np.lexsort((*suffixes.words(start), group))
         columns = [*suffixes.words(start[order]), group[order]]
         same = np.append(False, np.logical_and.reduce([x[1:] == x[:-1] for x in columns]))
@@ -297,7 +292,36 @@ def _answer_windows(table: pa.Table) -> pa.Table:
     smallest = np.repeat(np.minimum.reduceat(d, head), np.diff(np.append(head, len(d))))
     repeated = np.empty(len(d), np.uint8)
     repeated[order] = smallest < d
-    cut = np.concatenate([[0], np.cumsum(count)])[np.concatenate([[0], np.cumsum(sizes)])]
+    return repeated
+
+
+def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the spans that begin at ``start``, one span after the other."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _answer_windows(table: pa.Table) -> pa.Table:
+    """For each window of a bucket's contents, whether it also stands in a document of smaller id."""
+    sizes = table.column("n").to_numpy()
+    parts = [_unsqueeze(p.as_py(), int(n), 8, 8, 8) for p, n in zip(table.column("payload"), sizes)]
+    key, ids, count = (np.concatenate(x) for x in zip(*parts))
+    count, ids = count.astype(np.int64), ids.view(np.int64)
+    data = np.frombuffer(b"".join(pa.decompress(t.as_py(), n, "zstd", asbytes=True) for t, n in
+                                  zip(table.column("texts"), table.column("n_bytes").to_pylist())), np.uint8)
+    length = count + LENGTH - 1
+    text_at, flag_at = np.cumsum(length) - length, np.cumsum(count) - count
+    repeated = np.empty(count.sum(), np.uint8)
+    # Contents are only compared under one key, so some keys at a time keep memory small.
+    order = np.argsort(key, kind="stable")
+    new = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
+    held = np.cumsum(length[order])[np.append(new[1:], len(order)) - 1]
+    cuts = np.append(new[1:], len(order))[np.append(np.flatnonzero(np.diff(held // SORT_BYTES)), len(new) - 1)]
+    for units in np.split(order, cuts[:-1]):
+        n, begin = count[units], np.cumsum(length[units]) - length[units]
+        repeated[_spans(flag_at[units], n)] = repeated_windows(
+            data[_spans(text_at[units], length[units])], _spans(begin, n),
+            np.repeat(np.unique(key[units], return_inverse=True)[1], n), np.repeat(ids[units], n))
+    cut = np.append(0, np.cumsum(count))[np.append(0, np.cumsum(sizes))]
     return pa.table({"block": table.column("block"), "step": pa.array(np.ones(len(sizes), np.int64)),
                      "bucket": table.column("bucket"),
                      "flags": pa.array([pa.compress(repeated[i:j].tobytes(), "zstd", asbytes=True)
@@ -310,23 +334,26 @@ def _removed(runs: _Runs, answers: pa.Table, buckets: int) -> np.ndarray:
     if len(runs.start):
         flags = runs.flags(_answers(answers, 0))
         whole = ((flags & ELSEWHERE) > 0)[runs.entry] | (runs.ids[runs.doc] > runs.holder_ids()[runs.entry])
-        np.add.at(repeated, runs.start[whole], 1)
-        np.add.at(repeated, runs.end[whole] + LENGTH - 1, -1)
-        entry, start, end, _, bucket = runs.open_units(flags, buckets)
+        begin, stop = [runs.start[whole]], [runs.end[whole] + LENGTH - 1]
+        entry, start, end, key, ids, asked = runs.open_units(flags, buckets)
         if len(entry):
-            given, n = _answers(answers, 1), np.bincount(bucket, end - start).astype(np.int64)
+            given, size = _answers(answers, 1), end - start
+            n = np.bincount((key[asked] % U(buckets)).astype(np.int64), size[asked]).astype(np.int64)
             bits = np.concatenate([np.frombuffer(pa.decompress(given[b], int(n[b]), "zstd", asbytes=True), np.uint8)
                                    for b in np.flatnonzero(n).tolist()])
-            size = end - start
-            window = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-            of, window = np.repeat(entry, size)[bits > 0], window[bits > 0]
+            leader = np.flatnonzero(asked)[np.cumsum(asked) - 1]
+            first = (np.cumsum(size * asked) - size)[leader]
+            bits = bits[_spans(first, size)] | np.repeat(ids > ids[leader], size)
+            window = _spans(start, size)[bits > 0]
+            of = np.repeat(entry, size)[bits > 0]
             step = window - runs.start[runs.holder[of]]
             # Every run of the block that has the entry's content gets the same answer.
             copies = np.bincount(runs.entry)[of]
-            nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-            at = runs.start[np.repeat(runs.holder[of], copies) + nth] + np.repeat(step, copies)
-            np.add.at(repeated, at, 1)
-            np.add.at(repeated, at + LENGTH, -1)
+            at = runs.start[_spans(runs.holder[of], copies)] + np.repeat(step, copies)
+            begin.append(at)
+            stop.append(at + LENGTH)
+        n = len(repeated)
+        repeated = np.bincount(np.concatenate(begin), minlength=n) - np.bincount(np.concatenate(stop), minlength=n)
     return np.cumsum(repeated[:-1]) > 0
 
 
@@ -344,9 +371,10 @@ def _finish(buckets: int, cleaned: bool):
                      for old, new in zip(batch.column(1).is_valid().to_pylist(), kept)]
             texts = [t if v else None for t, v in zip(texts, batch.column(1).is_valid().to_pylist())]
             return pa.Table.from_batches([batch]).set_column(1, batch.schema.names[1], pa.array(texts, pa.string()))
+        first = np.zeros(len(gone) + 1, bool)
+        first[runs.offsets] = True
         head = gone.copy()
-        inner = np.setdiff1d(np.arange(1, len(gone)), runs.offsets, assume_unique=False)
-        head[inner] &= ~gone[inner - 1]
+        head[1:] &= ~gone[:-1] | first[1:-1]
         spans = np.concatenate([[0], np.cumsum(head)])[runs.offsets]
         total = np.diff(runs.offsets)
         return pa.table({"doc_id": batch.column(0), "n_bytes": pa.array(total), "n_removed": pa.array(total - np.diff(cut)),
