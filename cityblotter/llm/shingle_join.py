@@ -15,7 +15,7 @@ How pairs are found without comparing everything:
 * **Verification.** Candidate pairs pass a size test and a bitmap bound on the symmetric difference (both exact
   filters), then their whole sets are intersected.
 
-Large signature groups are first compared with one member each, and in full only between members that are still in
+Large signature groups are first compared with a few members each, and in full only between members that are still in
 different components, so that a large group of near copies doesn't cost all of its pairs.
 """
 
@@ -36,6 +36,8 @@ FREQUENT_LIMIT = 1_000_000
 LEAST_FREQUENT = 20
 BITMAP_WORDS = 16
 LARGE_GROUP = 64
+PIVOTS = 6
+BROADCAST_IDS = 500_000
 
 
 def _sets(column: pa.Array, size: int, chunk_bytes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -143,19 +145,26 @@ def _profiles(size: int, percent: int, frequent):
                 place = np.searchsorted(common, token)
                 hit = common[np.minimum(place, len(common) - 1)] == token if len(common) else np.zeros(len(token), bool)
                 sizes = np.diff(at)
-                bit = (mix(token) >> U(54)).astype(np.int64) % (64 * BITMAP_WORDS)
-                odd = np.bincount(text.astype(np.int64) * (64 * BITMAP_WORDS) + bit, minlength=n * 64 * BITMAP_WORDS) & 1
+                words = _bitmap_words(sizes)
+                begin = np.concatenate([[0], np.cumsum(words)])
+                bit = (mix(token) >> U(20)).astype(np.int64) % (64 * words)[text]
+                odd = np.bincount(64 * begin[text] + bit, minlength=64 * begin[-1]) & 1
                 bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 signs = [signatures(token[a:b], hit[a:b], percent) for a, b in zip(at[:-1], at[1:])]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
                 flat = np.concatenate(signs) if signs else np.zeros(0, U)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), pa.array(_set_keys(token, at)), pa.array(sizes.astype(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BITMAP_WORDS), pa.array(bits)),
+                     pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(bits)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))], schema=schema)
     return run
 
 
+def _bitmap_words(sizes: np.ndarray) -> np.ndarray:
+    """64-bit words in a set's bitmap: a power of two that leaves at least one bit for each element."""
+    return BITMAP_WORDS << np.ceil(np.log2(np.maximum(sizes / (64 * BITMAP_WORDS), 1))).astype(np.int64)
+
+
 def _whole_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,12 +176,22 @@ def _whole_sets(size: int):
     return run
 
 
-def _may_match(percent: int):
-    """Size and bitmap tests of a pair (a, b); both only reject pairs that can't reach the threshold."""
-    total = F.col("a.n") + F.col("b.n")
-    apart = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+def _may_match(percent: int, whole: bool = True):
+    """Size and bitmap tests of a pair (a, b); both only reject pairs that can't reach the threshold.
+
+    Without ``whole`` only the first words of equally long bitmaps are compared, which compiles to plain code.
+    """
+    xor = lambda x, y: x.bitwiseXOR(y)
+    first = sum((F.bit_count(xor(F.col("a.bits")[i], F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    apart = F.when(F.size("a.bits") == F.size("b.bits"), first).otherwise(0)
+    if whole:
+        # A larger bitmap folds to half its size, as bits are dealt by the rest of a division by a power of two.
+        words = F.least(F.size("a.bits"), F.size("b.bits"))
+        a, b = (F.when(F.size(x) > words, F.zip_with(F.slice(x, 1, words), F.slice(x, words + 1, words), xor)).otherwise(F.col(x))
+                for x in ("a.bits", "b.bits"))
+        apart = F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda s, x: s + F.bit_count(x))
     return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-            & ((100 + percent) * apart <= (100 - percent) * total))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
 
 
 def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -195,8 +214,8 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
         F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.first("bits").alias("bits")), "shingle-sets")
 
     signed = profiles.select(F.explode("signs").alias("sign"), "node")
-    shared = signed.groupBy("sign").agg(F.min("node").alias("pivot"), F.max("node").alias("last"),
-                                        F.count("*").alias("members")).filter("pivot < last").drop("last")
+    shared = signed.groupBy("sign").agg(F.min("node").alias("first"), F.max("node").alias("last"),
+                                        F.count("*").alias("members")).filter("first < last").drop("first", "last")
     members = materialize(spark, signed.join(shared, "sign").distinct(), "shared-signatures")
 
     def matches(pairs: DataFrame) -> DataFrame:
@@ -204,7 +223,9 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
         pairs = materialize(spark, pairs.distinct().join(nodes.alias("a"), F.col("x") == F.col("a.node"))
                             .join(nodes.alias("b"), F.col("y") == F.col("b.node")).filter(_may_match(percent))
                             .select("x", "y", F.col("a.doc_id").alias("i"), F.col("b.doc_id").alias("j")), "pairs")
-        wanted = pairs.select(F.col("i").alias("doc_id")).union(pairs.select("j")).distinct()
+        wanted = materialize(spark, pairs.select(F.col("i").alias("doc_id")).union(pairs.select("j")).distinct(), "wanted-documents")
+        if wanted.count() <= BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
         sets = materialize(spark, docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id), "left_semi").select("text")
                            .mapInArrow(_whole_sets(shingle_words), "node long, tokens array<long>"), "shingles")
         both = (pairs.join(sets.select(F.col("node").alias("x"), F.col("tokens").alias("s")), "x")
@@ -214,10 +235,16 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
         return both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("x", "y")
 
     small = members.filter(F.col("members") <= LARGE_GROUP).select("sign", "node")
-    large = members.filter(F.col("members") > LARGE_GROUP)
+    large = members.filter(F.col("members") > LARGE_GROUP).select("sign", "node")
+    # A large group is compared with a few of its members. They come from hashes of the sets, so groups that overlap mostly
+    # choose alike, and each set is verified against the first one it may match.
+    pivots = large.groupBy("sign").agg(F.array_distinct(F.array(*(
+        F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)))).alias("pivots"))
+    stars = (large.join(pivots, "sign").select(F.col("node").alias("x"), F.explode("pivots").alias("y")).filter("x <> y")
+             .distinct().join(nodes.alias("a"), F.col("x") == F.col("a.node")).join(nodes.alias("b"), F.col("y") == F.col("b.node"))
+             .filter(_may_match(percent)).groupBy("x").agg(F.min("y").alias("y")))
     pairs = (small.select("sign", F.col("node").alias("x")).join(small.select("sign", F.col("node").alias("y")), "sign")
-             .filter("x < y").select("x", "y")
-             .union(large.filter("pivot < node").select("pivot", "node")))
+             .filter("x < y").select("x", "y").union(stars))
     links = materialize(spark, matches(pairs), "links")
     groups = connected_components(spark, links, "x", "y")
 
@@ -225,10 +252,14 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
               .withColumn("component", F.coalesce("component", "node")))
     open_signs = (placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .filter("low < high").select("sign"))
-    rest = materialize(spark, placed.join(open_signs, "sign").join(nodes.select("node", "n", "bits"), "node"), "open-groups")
+    rest = placed.join(open_signs, "sign")
+    signs = rest.groupBy("node").agg(F.collect_list("sign").alias("signs"))
+    rest = materialize(spark, rest.join(signs, "node").join(nodes.select("node", "n", "bits"), "node"), "open-groups")
     if not rest.isEmpty():
+        # Two sets may meet under many signatures; they pair up under the smallest one.
+        first = F.array_min(F.array_intersect("a.signs", "b.signs")) == F.col("a.sign")
         across = (rest.alias("a").join(rest.alias("b"), (F.col("a.sign") == F.col("b.sign"))
-                                       & (F.col("a.component") < F.col("b.component")) & _may_match(percent))
+                                       & (F.col("a.component") < F.col("b.component")) & _may_match(percent, whole=False) & first)
                   .select(F.least("a.node", "b.node").alias("x"), F.greatest("a.node", "b.node").alias("y")))
         links = links.union(materialize(spark, matches(across), "links"))
         groups = connected_components(spark, links, "x", "y")

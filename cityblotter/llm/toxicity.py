@@ -19,8 +19,9 @@ from cityblotter.llm.textarrays import U, byte_prefix_hashes, lower_ascii, span_
 TABLE_BITS = 22
 STEMS = (4, 5, 6)
 SAMPLE_ROWS = 12_000
-FEATURES = 30_000
+FEATURES = 3_000
 LEAST_TEXTS = 3
+REJECT_FROM = 0.2
 NO_LETTER = np.ones(256, bool)
 NO_LETTER[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 
@@ -78,7 +79,7 @@ def severity_grades(toxic: np.ndarray, row: np.ndarray, feature: np.ndarray, odd
     return grades
 
 
-def fit_ordinal(grades: np.ndarray, row: np.ndarray, column: np.ndarray, columns: int, penalty: float = 0.02,
+def fit_ordinal(grades: np.ndarray, row: np.ndarray, column: np.ndarray, columns: int, penalty: float = 0.05,
                 steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the penalised likelihood of ``grades``; (row, column) are the set features."""
     levels, n = int(grades.max()), len(grades)
@@ -159,13 +160,13 @@ def _score(model):
 def score_severity(spark: SparkSession, docs: DataFrame, model: SeverityModel) -> DataFrame:
     """One row per document: ``doc_id``, expected ``severity`` (0 to the highest grade), ``toxic_chance`` and ``rejected``.
 
-    A document is rejected if it is more likely toxic than not. NULL and empty texts have no features and get the
+    A document is rejected if its chance of being toxic is over ``REJECT_FROM``. NULL and empty texts have no features and get the
     severity that features leave open, near 0. Repeated rows give repeated results; other columns are ignored.
     """
     shared = spark.sparkContext.broadcast((model.weights, model.thresholds))
     return (docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
             .mapInArrow(_score(shared), "doc_id long, severity double, toxic_chance double")
-            .withColumn("rejected", F.col("toxic_chance") > 0.5))
+            .withColumn("rejected", F.col("toxic_chance") > REJECT_FROM))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -177,7 +178,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, model: SeverityModel) -> Da
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([batch.column(at)], ["text"])
             chance = next(score(iter([texts]))).column(1).to_numpy()
-            yield batch.filter(pa.array(chance <= 0.5))
+            yield batch.filter(pa.array(chance <= REJECT_FROM))
 
     at = docs.columns.index("text")
     return docs.mapInArrow(clean, docs.schema)
