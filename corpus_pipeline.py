@@ -13,7 +13,7 @@ from cityblotter.session import scratch_path
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are likely toxic."""
     return drop_toxic(spark, docs, train_severity(docs, spark.read.parquet(f"{tables_root}/labels.parquet")))
 
 
