@@ -22,10 +22,11 @@ different components, so that a large group of near copies doesn't cost all of i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityblotter.llm.textarrays import U, mix, shingle_hashes, text_chunks
@@ -37,6 +38,7 @@ LEAST_FREQUENT = 20
 BITMAP_WORDS = 16
 LARGE_GROUP = 64
 PIVOTS = 6
+FIRST_SIGNS = 6
 BROADCAST_IDS = 500_000
 
 
@@ -253,11 +255,13 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
     open_signs = (placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .filter("low < high").select("sign"))
     rest = placed.join(open_signs, "sign")
-    signs = rest.groupBy("node").agg(F.collect_list("sign").alias("signs"))
+    signs = rest.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("sign")), 1, FIRST_SIGNS).alias("signs"))
     rest = materialize(spark, rest.join(signs, "node").join(nodes.select("node", "n", "bits"), "node"), "open-groups")
     if not rest.isEmpty():
-        # Two sets may meet under many signatures; they pair up under the smallest one.
-        first = F.array_min(F.array_intersect("a.signs", "b.signs")) == F.col("a.sign")
+        # Two sets may meet under many signatures; they needn't pair up again where they share a smaller one.
+        ahead = [F.get("a.signs", F.lit(i)) for i in range(FIRST_SIGNS)], [F.get("b.signs", F.lit(i)) for i in range(FIRST_SIGNS)]
+        paired = reduce(Column.__or__, [(x == y) & (x < F.col("a.sign")) for x in ahead[0] for y in ahead[1]])
+        first = ~F.coalesce(paired, F.lit(False))
         across = (rest.alias("a").join(rest.alias("b"), (F.col("a.sign") == F.col("b.sign"))
                                        & (F.col("a.component") < F.col("b.component")) & _may_match(percent, whole=False) & first)
                   .select(F.least("a.node", "b.node").alias("x"), F.greatest("a.node", "b.node").alias("y")))
