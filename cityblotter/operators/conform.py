@@ -23,6 +23,11 @@ def bind_by_position(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*out)
 
 
+def bind_by_name(df: DataFrame, names: list[str]) -> DataFrame:
+    """The named columns in this order; a missing one becomes NULL text, others are dropped."""
+    return df.select(*[F.col(f"`{n}`") if n in df.columns else F.lit(None).cast("string").alias(n) for n in names])
+
+
 def shifted_row_flag(last_field: str) -> Column:
     """A row is in the shifted layout when its last field holds a number (the latitude) instead of a time."""
     return F.col(last_field).isNotNull() & is_number_text(F.col(last_field))

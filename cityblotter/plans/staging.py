@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cityblotter.functions.geometry import parse_parts, parts_to_wkt
 from cityblotter.functions.parse import parse_coordinate, parse_timestamp
-from cityblotter.operators.conform import bind_by_position, repair_shifted_columns
+from cityblotter.operators.conform import bind_by_name, bind_by_position, repair_shifted_columns
 from cityblotter.operators.dedup import dedup_by_key
 from cityblotter.schemas import CRIME_COLUMNS, FIRE_COLUMNS, STAGED_CRIME_COLUMNS
 from cityblotter.sources.tables import read_table
@@ -53,8 +53,8 @@ def stage_fire_calls(spark: SparkSession, tables_root: str) -> DataFrame:
 # ---------------------------------------------------------------- crime
 
 def repaired_crime(landed: DataFrame, flag: str | None = None) -> DataFrame:
-    """Every landed crime row bound by header position with shifted rows put back in header order (text)."""
-    b = bind_by_position(landed, CRIME_COLUMNS)
+    """Every landed crime row bound by header name with shifted rows put back in header order (text)."""
+    b = bind_by_name(landed, CRIME_COLUMNS)
     return repair_shifted_columns(b, "report_datetime", "offense_end_datetime", flag=flag)
 
 

@@ -17,7 +17,9 @@ GEOJSON_SCHEMA = T.StructType([
     ]))),
 ])
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# An unquoted empty field is NULL and a quoted one empty text, so the NULL marker must be a text that no field holds.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
 
 def scan_csv_text(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
@@ -27,13 +29,13 @@ def scan_csv_text(spark: SparkSession, path: str, columns: list[str], multi_line
     same rules apply whatever the source format.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "true")
+    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("enforceSchema", "true")
             .option("multiLine", str(multi_line).lower()).csv(path))
 
 
 def scan_csv_raw(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Headered CSV with every column as text, named by the file's header."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
 def scan_geojson(spark: SparkSession, path: str, repartition: int | None = None) -> DataFrame:

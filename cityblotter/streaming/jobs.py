@@ -1,7 +1,6 @@
 """Streaming versions of the feed jobs.
 
-Sources are the Parquet tables of a folder read with the file stream source (one table selected with
-``pathGlobFilter``); state lives in the checkpoint, output in a batch-partitioned table (see ``runner``).
+Sources are Parquet tables, single files or folders of parts, read with the file stream source; state lives in the checkpoint, output in a batch-partitioned table (see ``runner``).
 """
 
 from __future__ import annotations
@@ -18,16 +17,17 @@ from cityblotter.schemas import FIRE_COLUMNS
 from cityblotter.session import scratch_path
 from cityblotter.sources.feed import is_json_object, json_fields
 from cityblotter.operators.sequences import hour_start, seconds_between
+from cityblotter.sources.tables import read_table, table_path
 from cityblotter.streaming.runner import latest_per_key, read_batch_log, run_to_batch_log
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet table of the folder as a stream (new files arriving in the folder become new batches)."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A Parquet table as a stream: one file, or a folder whose later parts become new batches."""
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    # The file stream source takes a single file only through a pattern.
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 def _paths(spark, name, output, checkpoint):
@@ -95,23 +95,20 @@ def stream_burst_alerts(spark: SparkSession, root: str, output: str | None = Non
 
     Staged fire incidents (one per incident number, deduplicated in stream state) are tagged with their
     neighborhoods by a stream-static join and counted per window. No watermark: late rows update their
-    window, and every update of a window at or above the threshold is written as an alert.
+    window, and every update of a window at or above the threshold is written as an alert. Shapes of one name count together.
     """
     out, ck = _paths(spark, "stream-burst-alerts", output, checkpoint)
     s = bind_by_position(read_table_stream(spark, root, "fire_calls"), FIRE_COLUMNS)
     s = staging._type_fire(s, []).dropDuplicates(["incident_number"])
     polys = staging.distinct_polygons(inputs.neighborhoods(spark, root)).select(*star.POLYGON_ATTRS, "parts")
     tagged = join_points_to_polygons(s, polys, star.POLYGON_ATTRS, how="inner").where(F.col("datetime").isNotNull())
-    counts = (tagged.groupBy("district", "neighborhood", "geometry", F.window("datetime", window).alias("w"))
+    counts = (tagged.where(F.col("neighborhood").isNotNull()).groupBy("district", "neighborhood", F.window("datetime", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("calls")).where(F.col("calls") >= min_calls)
-              .select("district", "neighborhood", "geometry", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "calls"))
+              .select("district", "neighborhood", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "calls"))
     run_to_batch_log(counts, out, ck, "update")
     schema = T.StructType([T.StructField("district", T.StringType()), T.StructField("neighborhood", T.StringType()),
-                           T.StructField("geometry", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-                           T.StructField("calls", T.LongType())])
-    final = latest_per_key(read_batch_log(spark, out, schema), ["district", "neighborhood", "geometry", "window_start"])
-    return (final.groupBy("district", "neighborhood", "window_start").agg(F.sum("calls").alias("calls"))
-            .where(F.col("calls") >= min_calls))
+                           T.StructField("window_start", T.TimestampNTZType()), T.StructField("calls", T.LongType())])
+    return latest_per_key(read_batch_log(spark, out, schema), ["district", "neighborhood", "window_start"])
 
 
 def stream_fetch_lateness(spark: SparkSession, root: str, output: str | None = None,

@@ -7,8 +7,10 @@ from the batch log (latest batch per key for update-mode aggregations, all rows
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def run_to_batch_log(stream: DataFrame, table_path: str, checkpoint: str, output_mode: str = "append") -> None:
@@ -22,10 +24,13 @@ def run_to_batch_log(stream: DataFrame, table_path: str, checkpoint: str, output
 
 def read_batch_log(spark: SparkSession, table_path: str, schema) -> DataFrame:
     """All rows of a batch log (``batch_id`` included); empty when no batch produced output."""
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
     try:
-        return spark.read.parquet(table_path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema.add("batch_id", "int"))
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from cityblotter.functions.geometry import KM_PER_DEG_LAT, KM_PER_DEG_LON
+from cityblotter.operators.proximity import nearest_same_day
 from cityblotter.plans import fire_reports, geo_reports, inputs
+from cityblotter.session import materialize
 
 
 def _km(a, b):
@@ -88,3 +90,15 @@ def test_sessions_across_bucket_edges(spark):
     assert starts == ["2020-01-01 00:50:00", "2020-01-01 05:00:00"]
     g = gap_stats(df, ["k"], "ts", bucket_seconds=3600).first()
     assert g["events"] == 7 and g["max_gap"] == 10261
+
+
+def test_nearest_call_is_found_however_far(spark):
+    rows = lambda key, values: spark.createDataFrame(values, f"{key} string, longitude string, latitude string, day string").selectExpr(
+        key, "cast(longitude as decimal(25,20)) longitude", "cast(latitude as decimal(25,20)) latitude", "cast(day as timestamp_ntz) datetime")
+    crimes = rows("report_number", [("far", "-12233", "4760.6", "2024-01-01"), ("zero", "0", "0", "2024-01-01"),
+                                    ("near", "-122.3", "47.6", "2024-01-01"), ("other day", "-122.3", "47.6", "2024-01-02")])
+    calls = rows("incident_number", [("F2", "-122.3", "47.6", "2024-01-01"), ("F1", "-122.3", "47.6", "2024-01-01"),
+                                     ("F0", "-122.4", "47.6", "2024-01-01")])
+    found = nearest_same_day(crimes, calls, "report_number", "incident_number",
+                             materialize=lambda df: materialize(spark, df, "nearest"))
+    assert {r["report_number"]: r["incident_number"] for r in found.collect()} == {"far": "F1", "zero": "F1", "near": "F1"}

@@ -46,3 +46,25 @@ def test_tagging_stream_writes_each_record_once(spark, tiny, scratch):
     assert first == second
     fire_records = feeds.landed_fire_records(spark.read.parquet(f"{tiny}/feed_records.parquet"))
     assert {r[0] for r in first} == {r["fetch_id"] for r in fire_records.collect()}
+
+
+def test_parts_added_later_are_counted_once(spark, tiny, scratch):
+    whole = spark.read.parquet(f"{tiny}/feed_records.parquet")
+    first, later = whole.where("fetch_id % 2 = 0"), whole.where("fetch_id % 2 = 1")
+    root, out, ck = (os.path.join(scratch, name) for name in ("tables", "out", "ck"))
+    first.repartition(3).write.parquet(f"{root}/feed_records.parquet")
+    jobs.stream_fetch_lateness(spark, root, out, ck)
+    later.write.mode("append").parquet(f"{root}/feed_records.parquet")
+    assert _rows(jobs.stream_fetch_lateness(spark, root, out, ck)) == _rows(jobs.stream_fetch_lateness(spark, tiny))
+
+
+def test_bursts_count_shapes_of_one_name_together(spark, scratch):
+    # Two squares of one made-up name, with two calls each in the same ten minutes.
+    square = lambda x: f"[[[{x},0],[{x + 0.01},0],[{x + 0.01},0.01],[{x},0.01],[{x},0]]]"
+    spark.createDataFrame([(i, "D", "N", None, "Polygon", square(i)) for i in range(2)],
+                          "objectid long, l_hood string, s_hood string, s_hood_alt_name string, geometry_type string, "
+                          "coordinates string").write.parquet(f"{scratch}/neighborhoods.parquet")
+    spark.createDataFrame([("a", "t", f"2024-01-01T10:0{i}:00.000", "0.004", str(i % 2 + 0.004), None, f"F{i}") for i in range(4)],
+                          "address string, type string, datetime string, latitude string, longitude string, "
+                          "report_location string, incident_number string").write.parquet(f"{scratch}/fire_calls.parquet")
+    assert [r[-1] for r in jobs.stream_burst_alerts(spark, scratch).collect()] == [4]
