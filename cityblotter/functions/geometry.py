@@ -34,7 +34,7 @@ def parse_parts(geometry_type, coordinates) -> Column:
 def parts_well_formed(parts) -> Column:
     """True when every part, ring and vertex is present and every vertex is a pair of numbers."""
     p = _col(parts)
-    vertex_ok = lambda v: v.isNotNull() & (F.size(v) == 2) & v[0].isNotNull() & v[1].isNotNull()
+    vertex_ok = lambda v: v.isNotNull() & (F.size(v) == 2) & F.get(v, F.lit(0)).isNotNull() & F.get(v, F.lit(1)).isNotNull()
     ring_ok = lambda r: r.isNotNull() & F.forall(r, vertex_ok)
     part_ok = lambda q: q.isNotNull() & (F.size(q) > 0) & F.forall(q, ring_ok)
     return F.coalesce(p.isNotNull() & (F.size(p) > 0) & F.forall(p, part_ok), F.lit(False))

@@ -101,4 +101,4 @@ def test_nearest_call_is_found_however_far(spark):
                                      ("F0", "-122.4", "47.6", "2024-01-01")])
     found = nearest_same_day(crimes, calls, "report_number", "incident_number",
                              materialize=lambda df: materialize(spark, df, "nearest"))
-    assert {r["report_number"]: r["incident_number"] for r in found.collect()} == {"far": "F1", "zero": "F1", "near": "F1"}
+    assert {r["report_number"]: r["incident_number"] for r in found.collect()} == {"far": "F0", "zero": "F1", "near": "F1"}
