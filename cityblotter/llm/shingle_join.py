@@ -176,22 +176,32 @@ def _whole_sets(size: int):
     return run
 
 
-def _may_match(percent: int, whole: bool = True):
-    """Size and bitmap tests of a pair (a, b); both only reject pairs that can't reach the threshold.
+def _similar_sizes(percent: int):
+    return 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
 
-    Without ``whole`` only the first words of equally long bitmaps are compared, which compiles to plain code.
-    """
+
+def _may_match(percent: int):
+    """Size and bitmap tests of a pair (a, b); both only reject pairs that can't reach the threshold."""
     xor = lambda x, y: x.bitwiseXOR(y)
-    first = sum((F.bit_count(xor(F.col("a.bits")[i], F.col("b.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
-    apart = F.when(F.size("a.bits") == F.size("b.bits"), first).otherwise(0)
-    if whole:
-        # A larger bitmap folds to half its size, as bits are dealt by the rest of a division by a power of two.
-        words = F.least(F.size("a.bits"), F.size("b.bits"))
-        a, b = (F.when(F.size(x) > words, F.zip_with(F.slice(x, 1, words), F.slice(x, words + 1, words), xor)).otherwise(F.col(x))
-                for x in ("a.bits", "b.bits"))
-        apart = F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda s, x: s + F.bit_count(x))
-    return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
+    # A larger bitmap folds to half its size, as bits are dealt by the rest of a division by a power of two.
+    words = F.least(F.size("a.bits"), F.size("b.bits"))
+    a, b = (F.when(F.size(x) > words, F.zip_with(F.slice(x, 1, words), F.slice(x, words + 1, words), xor)).otherwise(F.col(x))
+            for x in ("a.bits", "b.bits"))
+    apart = F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda s, x: s + F.bit_count(x))
+    return _similar_sizes(percent) & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
+
+
+def _bit_columns():
+    """The bitmap as plain columns, which compile to much faster code than an array; larger bitmaps are only marked."""
+    return [*(F.coalesce(F.col("bits")[i], F.lit(0)).alias(f"bits{i}") for i in range(BITMAP_WORDS)),
+            (F.size("bits") > BITMAP_WORDS).alias("larger")]
+
+
+def _may_match_plain(percent: int):
+    """Like ``_may_match`` for rows with ``_bit_columns``; pairs with a larger bitmap pass the bitmap test."""
+    apart = sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
+    return _similar_sizes(percent) & (F.col("a.larger") | F.col("b.larger") | (
+        (100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
 
 
 def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -237,12 +247,10 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
     small = members.filter(F.col("members") <= LARGE_GROUP).select("sign", "node")
     large = members.filter(F.col("members") > LARGE_GROUP).select("sign", "node")
     # A large group is compared with a few of its members. They come from hashes of the sets, so groups that overlap mostly
-    # choose alike, and each set is verified against the first one it may match.
+    # choose alike, and each set is verified against all of them that it may match.
     pivots = large.groupBy("sign").agg(F.array_distinct(F.array(*(
         F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)))).alias("pivots"))
-    stars = (large.join(pivots, "sign").select(F.col("node").alias("x"), F.explode("pivots").alias("y")).filter("x <> y")
-             .distinct().join(nodes.alias("a"), F.col("x") == F.col("a.node")).join(nodes.alias("b"), F.col("y") == F.col("b.node"))
-             .filter(_may_match(percent)).groupBy("x").agg(F.min("y").alias("y")))
+    stars = large.join(pivots, "sign").select(F.col("node").alias("x"), F.explode("pivots").alias("y")).filter("x <> y")
     pairs = (small.select("sign", F.col("node").alias("x")).join(small.select("sign", F.col("node").alias("y")), "sign")
              .filter("x < y").select("x", "y").union(stars))
     links = materialize(spark, matches(pairs), "links")
@@ -253,13 +261,17 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
     open_signs = (placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .filter("low < high").select("sign"))
     rest = placed.join(open_signs, "sign")
-    signs = rest.groupBy("node").agg(F.collect_list("sign").alias("signs"))
-    rest = materialize(spark, rest.join(signs, "node").join(nodes.select("node", "n", "bits"), "node"), "open-groups")
+    rest = materialize(spark, rest.join(nodes.select("node", "n", "bits"), "node")
+                       .select("sign", "node", "component", "n", *_bit_columns()), "open-groups")
     if not rest.isEmpty():
-        # Two sets may meet under many signatures; they pair up under the smallest one.
-        first = F.array_min(F.array_intersect("a.signs", "b.signs")) == F.col("a.sign")
-        across = (rest.alias("a").join(rest.alias("b"), (F.col("a.sign") == F.col("b.sign"))
-                                       & (F.col("a.component") < F.col("b.component")) & _may_match(percent, whole=False) & first)
+        # Of two members in different components, one is outside the component that holds most of the group.
+        main = (rest.groupBy("sign", "component").count().groupBy("sign")
+                .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+        outside = rest.join(main, "sign").filter("component <> main")
+        once = (F.col("b.component") == F.col("a.main")) | (F.col("a.component") < F.col("b.component"))
+        across = (outside.alias("a").join(rest.alias("b"), (F.col("a.sign") == F.col("b.sign"))
+                                          & (F.col("a.component") != F.col("b.component")) & once
+                                          & _may_match_plain(percent))
                   .select(F.least("a.node", "b.node").alias("x"), F.greatest("a.node", "b.node").alias("y")))
         links = links.union(materialize(spark, matches(across), "links"))
         groups = connected_components(spark, links, "x", "y")

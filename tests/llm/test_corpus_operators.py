@@ -72,15 +72,34 @@ def smallest_reachable(ids, links):
     return [min((ids[j] for j in range(len(ids)) if group[j] == group[i] and ids[j] is not None), default=None) for i in range(len(ids))]
 
 
-def test_shingle_components(spark, docs, none, rows):
+def shingle_groups(rows):
+    """(id, number of shingles, component) of all rows, from comparing every pair."""
     sets = []
     for row in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), row[1] or ""))
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and 100 * len(a & b) >= 75 * len(a | b)]
     components = smallest_reachable([r[0] for r in rows], links)
-    expected = same((r[0], len(s), c) for r, s, c in zip(rows, sets, components))
-    assert found(shingle_components(spark, docs), "doc_id", "n_shingles", "component_id") == expected
+    return same((r[0], len(s), c) for r, s, c in zip(rows, sets, components))
+
+
+def test_shingle_components_of_large_groups(spark):
+    """Made-up texts: many copies of one text, each with some words changed, of which not all pairs are near copies."""
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(260):
+        words = list(base)
+        for at in draw.sample(range(120), draw.randint(1, 6)):
+            words[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(words), "s", i, "x"))
+    expected = shingle_groups(rows)
+    assert len({c for _, _, c in map(tuple, expected)}) > 1
+    assert found(shingle_components(spark, spark.createDataFrame(rows, SCHEMA)), "doc_id", "n_shingles", "component_id") == expected
+
+
+def test_shingle_components(spark, docs, none, rows):
+    assert found(shingle_components(spark, docs), "doc_id", "n_shingles", "component_id") == shingle_groups(rows)
     assert shingle_components(spark, none).count() == 0
     kept = drop_near_copies(spark, docs)
     assert kept.columns == docs.columns
