@@ -24,7 +24,7 @@ def _repair_select() -> str:
     return ", ".join(cols)
 
 
-_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _ALL if c != "offense_id")
+_ORDER = ", ".join(f"{c} NULLS LAST" for c in _ALL if c != "offense_id")
 
 # Repaired landed crime rows (``repaired``) and one typed row per distinct non-NULL offense id (``offenses``).
 OFFENSES_CTE = f"""

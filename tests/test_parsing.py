@@ -57,6 +57,11 @@ def test_dedup_null_keys_collapse_and_lowest_order_survives(spark):
     assert out == {None: ("1", "y"), "R": ("2", "b")}
 
 
+def test_dedup_prefers_rows_with_values(spark):
+    df = spark.createDataFrame([("F1", None, "a"), ("F1", "2020", None), ("F1", "2020", "z")], "k string, t string, v string")
+    assert [tuple(r) for r in dedup_by_key(df, ["k"], order=["t"]).collect()] == [("F1", "2020", "z")]
+
+
 def test_shift_then_repair_is_identity_on_landed_rows(spark, tiny):
     from cityblotter.plans.staging import repaired_crime
 
