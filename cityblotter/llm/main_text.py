@@ -20,6 +20,11 @@ BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|"
     r"share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Names of parts that are never a layout around the article, however much text they hold.
+FIRM = re.compile(
+    r"(?:^|[\s_-])(?:comments?|consent|cookies?|disqus|gdpr|promo|promoted|related|replies|respond|sponsor(?:ed)?)(?:$|[\s_-])", re.I)
+#: Names that tell what a part has, or its state, not what it is; page builders also put every paragraph into a "widget".
+TRAITS = re.compile(r"(?<!\S)(?:(?:with|without|has|no)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?!\S)|elementor-widget(?=[\s-]|$))", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -84,20 +89,64 @@ LABELLED = """
 3 0.0  12 0.0  4 0.0  0 0  0
 5 0.0  18 0.0  0 0.0  0 0  0
 11 0.0  100 0.0  77 0.0  1 1  0
+60 0.0  72 0.0  5 0.0  0 0  1
+95 0.0  3 0.0  0 0.0  0 0  1
+42 0.1  35 0.0  4 1.0  0 0  1
+21 0.0  2 0.0  20 0.0  0 0  1
+20 0.0  21 0.0  7 0.0  0 0  1
+34 0.0  6 1.0  12 0.0  0 0  1
+18 0.0  40 0.0  0 0.0  0 0  1
+36 0.0  150 0.0  9 0.0  0 0  1
+60 0.0  130 0.0  0 0.0  0 0  1
+70 0.0  4 0.0  3 1.0  0 0  1
+28 0.0  2 1.0  6 0.9  0 0  1
+50 0.0  160 0.0  2 1.0  0 0  1
+25 0.8  90 0.0  60 0.0  0 0  0
+40 0.9  3 0.0  35 0.0  0 0  0
+10 0.0  85 0.0  2 1.0  0 0  0
+6 0.0  30 0.0  28 0.0  0 0  1
+2 0.0  44 0.0  26 0.0  0 0  1
+13 0.0  60 0.0  27 0.0  0 0  1
+12 0.0  25 0.0  40 0.0  0 0  1
+13 0.0  20 0.0  6 0.0  0 0  0
+3 1.0  2 1.0  60 0.0  0 0  0
+5 0.9  4 1.0  30 0.0  0 0  0
+1 1.0  1 1.0  45 0.0  0 0  0
+8 0.7  12 0.0  90 0.0  0 0  0
+2 1.0  70 0.0  60 0.0  0 0  0
+4 0.0  2 1.0  70 0.0  0 0  1
+7 0.0  3 1.0  30 0.0  0 0  1
+1 0.0  0 0.0  26 0.0  0 0  1
+5 0.0  12 0.0  55 0.0  0 0  1
+5 0.0  3 0.0  12 0.0  0 0  0
+2 0.0  0 0.0  10 0.0  0 0  0
+4 0.0  9 0.0  15 0.0  0 0  0
+9 0.0  30 0.0  16 0.0  0 0  0
 """
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks: [text parts, characters in links, inside an article, inside boilerplate]."""
+    """Cuts a page into blocks: [text parts, characters in links, inside an article, boilerplate part, <article>].
+
+    The last two are places in ``parts`` and ``stories`` of the innermost ones around the block, or -1.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, int, int, int]] = []  # tag and how deep in skipped, article and boilerplate parts
+        self.open: list[tuple[str, int, int, int, int]] = []  # tag, how deep in skipped and article parts, the innermost ones
+        self.parts: list[list] = []  # what looks like boilerplate: [the part around it, never a layout, is a layout]
+        self.stories: list[int] = []  # the part around each <article>
         self.links, self.fresh = 0, True
 
-    def _depth(self) -> tuple[int, int, int]:
-        return self.open[-1][1:] if self.open else (0, 0, 0)
+    def _depth(self) -> tuple[int, int, int, int]:
+        return self.open[-1][1:] if self.open else (0, 0, -1, -1)
+
+    def free(self, part: int) -> None:
+        """A part that holds the article is a layout, and so is all around it."""
+        while part >= 0 and not self.parts[part][2]:
+            self.parts[part][2] = True
+            part = self.parts[part][0]
 
     def handle_starttag(self, tag, attrs):
         self.fresh |= tag not in INLINE
@@ -106,13 +155,23 @@ class _Blocks(HTMLParser):
         self.links += tag == "a"
         if tag in VOID or tag in INLINE and tag != "span":
             return
-        skipped, article, boilerplate = self._depth()
+        skipped, article, part, story = self._depth()
         values = dict(attrs)
-        names = f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}"
+        names = TRAITS.sub("", f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}")
         page = tag in ("html", "body", "article", "main")
-        boilerplate += not page and (tag in EDGES or tag == "header" and not article or bool(BOILERPLATE.search(names)))
-        self.open.append((tag, skipped + (tag in SKIPPED or "hidden" in values),
-                          article + (tag in ("article", "main") or not page and bool(ARTICLE.search(names))), boilerplate))
+        skipped += tag in SKIPPED or "hidden" in values
+        if not skipped and (tag == "main" or (values.get("role") or "").lower() == "main"):
+            self.free(part)
+        elif tag == "article":
+            self.stories.append(part)
+            story = len(self.stories) - 1
+        edge = tag in EDGES or tag == "header" and not article
+        if not page and (edge or BOILERPLATE.search(names)):
+            firm = edge and tag != "form" or bool(FIRM.search(names)) or any(BOILERPLATE.fullmatch(n) for n in names.split())
+            self.parts.append([part, firm, False])
+            part = len(self.parts) - 1
+        self.open.append((tag, skipped, article + (tag in ("article", "main") or not page and bool(ARTICLE.search(names))),
+                          part, story))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -131,27 +190,59 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
-        skipped, article, boilerplate = self._depth()
+        skipped, article, part, story = self._depth()
         if skipped:
             return
         if self.fresh:
-            self.blocks.append([[], 0, article > 0, boilerplate > 0])
+            self.blocks.append([[], 0, article > 0, part, story])
             self.fresh, self.links = False, min(self.links, 1)
         self.blocks[-1][0].append(data)
         if self.links:
             self.blocks[-1][1] += len(data.strip())
 
 
+def _boilerplate(parser: _Blocks, sizes: list[int]) -> list[bool]:
+    """Whether each part is boilerplate, itself or by what is around it; ``sizes`` are the blocks' characters outside links.
+
+    Parts around the main element, around the longest articles or around most of the text are the page's layout.
+    """
+    parts, stories = parser.parts, [0] * len(parser.stories)
+    for (*_, story), size in zip(parser.blocks, sizes):
+        if story >= 0:
+            stories[story] += size
+    firm: list[bool] = []
+    for around, own, layout in parts:
+        firm.append(not layout and (own or around >= 0 and firm[around]))
+    stories = [0 if part >= 0 and firm[part] else size for part, size in zip(parser.stories, stories)]
+    for part, size in zip(parser.stories, stories):
+        if size and 2 * size >= max(stories):
+            parser.free(part)
+    # The last element is the text outside all parts.
+    own = [0] * (len(parts) + 1)
+    for (_, _, _, part, _), size in zip(parser.blocks, sizes):
+        own[part] += size * (part < 0 or not firm[part])
+    inside = own[:]
+    for part in range(len(parts) - 1, -1, -1):
+        inside[parts[part][0]] += inside[part]
+    free = own[-1] + sum(size for size, part in zip(own, parts) if part[2])
+    out: list[bool] = []
+    for part, (around, never, layout) in enumerate(parts):
+        bad = around >= 0 and out[around]
+        if not bad and not layout and not never and 2 * inside[part] > inside[-1] and inside[part] > 4 * free:
+            layout, free = True, free + own[part]
+        out.append(bad or not layout)
+    return out
+
+
 def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
     """(text, link density, inside an article, inside boilerplate) of every block with text, in page order."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    out = []
-    for parts, linked, article, boilerplate in parser.blocks:
-        if text := SPACE.sub(" ", "".join(parts)).strip():
-            out.append((text, min(1.0, linked / len(text)), article, boilerplate))
-    return out
+    texts = [SPACE.sub(" ", "".join(block[0])).strip() for block in parser.blocks]
+    bad = _boilerplate(parser, [max(0, len(text) - block[1]) for text, block in zip(texts, parser.blocks)])
+    return [(text, min(1.0, linked / len(text)), article, part >= 0 and bad[part])
+            for text, (_, linked, article, part, _) in zip(texts, parser.blocks) if text]
 
 
 def block_features(blocks: list[tuple[str, float, bool, bool]]) -> np.ndarray:

@@ -245,3 +245,22 @@ def test_main_text(spark):
     text = "A & B\n\nFirst bold text here.\n\nYes."
     assert found(extract_main_text(table), "page_id", "text", "n_chars") == [(1, text, len(text)), (2, "", 0), (None, "", 0)]
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_main_text_inside_layouts(spark):
+    # Made-up pages: the same article in layouts whose names or tags also occur on boilerplate.
+    story = "The river rose by two metres in the night and the old bridge was closed to all traffic until the morning."
+    body = f"<h1>High water</h1><p>{story}</p><p>{story[::-1]}</p>"
+    menu, foot = "<div class=sidebar><p>More of our stories for you</p></div>", "<footer>All rights reserved by the paper</footer>"
+    remarks = "<div id=comments>" + f"<article class=comment-body><p>I saw it too. {story}</p></article>" * 5 + "</div>"
+    pages = [f"<body><div class='container with-sidebar'>{menu}<article>{body}</article></div>{foot}",
+             f"<body><div class='content no-sidebar'>{body}</div>{foot}",
+             f"<body><form id=aspnetForm action=x><div class=top>{menu}</div><div class=text>{body}</div>{foot}</form>",
+             f"<body><form><div class=layout-sidebar-right><main>{body}</main>{menu}</div></form>{remarks}{foot}",
+             f"<body><div class=sidebar-layout><article>{body}</article>{remarks}{menu}</div>{foot}",
+             f"<body><div class=page-header-fixed><div class=text>{body}</div>{menu}</div>{remarks}{foot}",
+             f"<body><main><div class='elementor-widget elementor-widget-text'>{body}</div></main>{foot}"]
+    table = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    texts = {row["page_id"]: row["text"].split("\n\n") for row in extract_main_text(table).collect()}
+    for i in range(len(pages)):
+        assert texts[i][-2:] == [story, story[::-1]] and texts[i][:-2] in ([], ["High water"]), (i, texts[i])
