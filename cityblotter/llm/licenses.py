@@ -2,7 +2,7 @@
 
 Every licence family has a name pattern; four kinds of signature are made from it, in the order of how much they prove:
 an identifier tag, the licence's web address, a grant ("licensed under the ..."), and the bare name with "licence".
-A rule is tried only on texts that hold its keyword. Of two detections the one whose place lies inside that of an equally
+A rule is tried only on texts that hold all words of one of its alternatives. Of two detections the one whose place lies inside that of an equally
 good or better one is dropped, so "GNU Lesser General Public License" is not also a "General Public License".
 """
 
@@ -26,109 +26,133 @@ NO_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 #: Phrases that name a licence by themselves, word by word.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: label | keyword | name, words separated by anything but letters and digits | identifier in tags and addresses
+#: label | name, words separated by anything but letters and digits | identifier in tags and addresses
 FAMILIES = """
-mit | mit | (?:mit|expat) | mit
-apache-2 | apache | apache(?: software)?(?: license)?(?: version)? 2(?: 0)? | apache-2\\.0
-apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? 1 1 | apache-1\\.1
-agpl-3 | affero | (?:gnu )?affero general public(?: license)?(?: version)? 3 | agpl-3\\.0
-agpl | affero | (?:gnu )?affero general public | agpl
-lgpl-3 | lesser | (?:gnu )?lesser general public(?: license)?(?: version)? 3 | lgpl-3\\.0
-lgpl-2.1 | lesser | (?:gnu )?lesser general public(?: license)?(?: version)? 2 1 | lgpl-2\\.1
-lgpl-2 | library general | (?:gnu )?library general public(?: license)?(?: version)? 2 | lgpl-2\\.0
-lgpl | lesser | (?:gnu )?lesser general public | lgpl
-gpl-3 | general public | (?:gnu )?general public(?: license)?(?: version)? 3 | gpl-3\\.0
-gpl-2 | general public | (?:gnu )?general public(?: license)?(?: version)? 2 | gpl-2\\.0
-gpl | general public | (?:gnu )?general public | gpl
-gfdl | free documentation | (?:gnu )?free documentation | gfdl
-bsd-2 | bsd | (?:simplified bsd|bsd 2 clause|2 clause bsd) | bsd-2-clause
-bsd-3 | bsd | (?:modified bsd|new bsd|revised bsd|bsd 3 clause|3 clause bsd) | bsd-3-clause
-bsd-4 | bsd | (?:original bsd|bsd 4 clause|4 clause bsd) | bsd-4-clause
-bsd-0 | bsd | (?:zero clause bsd|bsd zero clause|0bsd) | 0bsd
-bsd | bsd | bsd | bsd
-isc | isc | isc | isc
-mpl-2 | mozilla | mozilla public(?: license)?(?: version)? 2(?: 0)? | mpl-2\\.0
-mpl-1.1 | mozilla | mozilla public(?: license)?(?: version)? 1 1 | mpl-1\\.1
-mpl | mozilla | mozilla public | mpl
-epl-2 | eclipse | eclipse public(?: license)?(?: version)? 2(?: 0)? | epl-2\\.0
-epl-1 | eclipse | eclipse public | epl-1\\.0
-cddl | common development | common development and distribution | cddl-1\\.[01]
-cpl | common public | common public | cpl-1\\.0
-eupl | european union | european union public | eupl-1\\.[012]
-bsl-1 | boost | boost software | bsl-1\\.0
-busl | business source | business source | busl-1\\.1
-sspl | server side public | server side public | sspl-1\\.0
-elastic-2 | elastic | elastic(?: license)? 2(?: 0)? | elastic-2\\.0
-artistic-2 | artistic | artistic(?: license)? 2(?: 0)? | artistic-2\\.0
-artistic | artistic | artistic | artistic-1\\.0
-zlib | zlib | (?:zlib|zlib libpng) | zlib
-libpng | libpng | libpng | libpng
-unlicense | unlicense | unlicense | unlicense
-wtfpl | do what the f | do what the f[a-z]* you want to public | wtfpl
-postgresql | postgresql | postgresql | postgresql
-python-2 | python | (?:python software foundation|psf)(?: license)?(?: version)?(?: 2)? | python-2\\.0
-php-3 | php | php(?: license)?(?: version)? 3(?: 01)? | php-3\\.01?
-ruby | ruby | ruby | ruby
-openssl | openssl | openssl | openssl
-ofl | open font | (?:sil )?open font | ofl-1\\.1
-odbl | open database | (?:open data commons )?open database | odbl-1\\.0
-odc-by | open data commons | open data commons attribution | odc-by-1\\.0
-pddl | public domain dedication | open data commons public domain dedication and | pddl-1\\.0
-ms-pl | microsoft | microsoft public | ms-pl
-ms-rl | microsoft | microsoft reciprocal | ms-rl
-osl-3 | open software | open software(?: license)?(?: version)? 3(?: 0)? | osl-3\\.0
-afl-3 | academic free | academic free | afl-3\\.0
-ecl-2 | educational community | educational community | ecl-2\\.0
-ncsa | ncsa | (?:university of illinois )?(?:open source )?ncsa(?: open source)? | ncsa
-upl | universal permissive | universal permissive | upl-1\\.0
-mulan-2 | mulan | mulan(?: permissive software)? | mulanpsl-2\\.0
-cecill | cecill | cecill(?: free software)? | cecill-2\\.[01]
-beerware | beer | (?:beerware|beer ware) | beerware
-cc0 | cc0 | cc0(?: 1 0)?(?: universal)? | cc0-1\\.0
-cc-by-nc-nd | cc by nc nd | (?:cc|creative commons) by nc nd(?: \\d \\d)? | cc-by-nc-nd-[1-4]\\.\\d
-cc-by-nc-sa | cc by nc sa | (?:cc|creative commons) by nc sa(?: \\d \\d)? | cc-by-nc-sa-[1-4]\\.\\d
-cc-by-nc | cc by nc | (?:cc|creative commons) by nc(?: \\d \\d)? | cc-by-nc-[1-4]\\.\\d
-cc-by-nd | cc by nd | (?:cc|creative commons) by nd(?: \\d \\d)? | cc-by-nd-[1-4]\\.\\d
-cc-by-sa | cc by sa | (?:cc|creative commons) by sa(?: \\d \\d)? | cc-by-sa-[1-4]\\.\\d
-cc-by | cc by | (?:cc|creative commons) by(?: \\d \\d)? | cc-by-[1-4]\\.\\d
+mit | (?:mit|expat) | mit
+apache-2 | apache(?: software)?(?: license)?(?: version)? 2(?: 0)? | apache-2\\.0
+apache-1.1 | apache(?: software)?(?: license)?(?: version)? 1 1 | apache-1\\.1
+agpl-3 | (?:gnu )?affero general public(?: license)?(?: version)? 3 | agpl-3\\.0
+agpl | (?:gnu )?affero general public | agpl
+lgpl-3 | (?:gnu )?lesser general public(?: license)?(?: version)? 3 | lgpl-3\\.0
+lgpl-2.1 | (?:gnu )?lesser general public(?: license)?(?: version)? 2 1 | lgpl-2\\.1
+lgpl-2 | (?:gnu )?library general public(?: license)?(?: version)? 2 | lgpl-2\\.0
+lgpl | (?:gnu )?lesser general public | lgpl
+gpl-3 | (?:gnu )?general public(?: license)?(?: version)? 3 | gpl-3\\.0
+gpl-2 | (?:gnu )?general public(?: license)?(?: version)? 2 | gpl-2\\.0
+gpl | (?:gnu )?general public | gpl
+gfdl | (?:gnu )?free documentation | gfdl
+bsd-2 | (?:simplified bsd|bsd 2 clause|2 clause bsd) | bsd-2-clause
+bsd-3 | (?:modified bsd|new bsd|revised bsd|bsd 3 clause|3 clause bsd) | bsd-3-clause
+bsd-4 | (?:original bsd|bsd 4 clause|4 clause bsd) | bsd-4-clause
+bsd-0 | (?:zero clause bsd|bsd zero clause|0bsd) | 0bsd
+bsd | bsd | bsd
+isc | isc | isc
+mpl-2 | mozilla public(?: license)?(?: version)? 2(?: 0)? | mpl-2\\.0
+mpl-1.1 | mozilla public(?: license)?(?: version)? 1 1 | mpl-1\\.1
+mpl | mozilla public | mpl
+epl-2 | eclipse public(?: license)?(?: version)? 2(?: 0)? | epl-2\\.0
+epl-1 | eclipse public | epl-1\\.0
+cddl | common development and distribution | cddl-1\\.[01]
+cpl | common public | cpl-1\\.0
+eupl | european union public | eupl-1\\.[012]
+bsl-1 | boost software | bsl-1\\.0
+busl | business source | busl-1\\.1
+sspl | server side public | sspl-1\\.0
+elastic-2 | elastic(?: license)? 2(?: 0)? | elastic-2\\.0
+artistic-2 | artistic(?: license)? 2(?: 0)? | artistic-2\\.0
+artistic | artistic | artistic-1\\.0
+zlib | (?:zlib|zlib libpng) | zlib
+libpng | libpng | libpng
+unlicense | unlicense | unlicense
+wtfpl | do what the f[a-z]* you want to public | wtfpl
+postgresql | postgresql | postgresql
+python-2 | (?:python software foundation|psf)(?: license)?(?: version)?(?: 2)? | python-2\\.0
+php-3 | php(?: license)?(?: version)? 3(?: 01)? | php-3\\.01?
+ruby | ruby | ruby
+openssl | openssl | openssl
+ofl | (?:sil )?open font | ofl-1\\.1
+odbl | (?:open data commons )?open database | odbl-1\\.0
+odc-by | open data commons attribution | odc-by-1\\.0
+pddl | open data commons public domain dedication and | pddl-1\\.0
+ms-pl | microsoft public | ms-pl
+ms-rl | microsoft reciprocal | ms-rl
+osl-3 | open software(?: license)?(?: version)? 3(?: 0)? | osl-3\\.0
+afl-3 | academic free | afl-3\\.0
+ecl-2 | educational community | ecl-2\\.0
+ncsa | (?:university of illinois )?(?:open source )?ncsa(?: open source)? | ncsa
+upl | universal permissive | upl-1\\.0
+mulan-2 | mulan(?: permissive software)? | mulanpsl-2\\.0
+cecill | cecill(?: free software)? | cecill-2\\.[01]
+beerware | (?:beerware|beer ware) | beerware
+cc0 | cc0(?: 1 0)?(?: universal)? | cc0-1\\.0
+cc-by-nc-nd | (?:cc|creative commons) by nc nd(?: \\d \\d)? | cc-by-nc-nd-[1-4]\\.\\d
+cc-by-nc-sa | (?:cc|creative commons) by nc sa(?: \\d \\d)? | cc-by-nc-sa-[1-4]\\.\\d
+cc-by-nc | (?:cc|creative commons) by nc(?: \\d \\d)? | cc-by-nc-[1-4]\\.\\d
+cc-by-nd | (?:cc|creative commons) by nd(?: \\d \\d)? | cc-by-nd-[1-4]\\.\\d
+cc-by-sa | (?:cc|creative commons) by sa(?: \\d \\d)? | cc-by-sa-[1-4]\\.\\d
+cc-by | (?:cc|creative commons) by(?: \\d \\d)? | cc-by-[1-4]\\.\\d
 """
-#: Every signature and phrase holds one of these.
-GATE = b"licen", b"cc", b"creative"
-TAG = 4, rb"spdx license identifier %b", 1.0
-ADDRESS = 3, rb"(?:opensource org licenses|spdx org licenses|choosealicense com licenses) %b", 0.95
-GRANT = 2, rb"(?:under|subject to|governed by|covered by)(?: the)?(?: terms of)?(?: the)? %b", 0.9
-NAME = 1, rb"%b", 0.7
+#: Words that many texts or many rules hold, so that they tell little.
+COMMON = frozenset(b"licen license licenses general public version software identifier terms source under the org".split())
+TAG = 4, r"spdx license identifier %s", 1.0
+ADDRESS = 3, r"(?:opensource org licenses|spdx org licenses|choosealicense com licenses) %s", 0.95
+GRANT = 2, r"(?:under|subject to|governed by|covered by)(?: the)?(?: terms of)?(?: the)? %s", 0.9
+NAME = 1, r"%s", 0.7
 
 
 def _as_regex(pattern: bytes) -> re.Pattern:
     return re.compile(EDGE[0] + pattern.replace(b" ", GAP) + EDGE[1])
 
 
-def signature_rules() -> list[tuple[int, str, bytes, re.Pattern, float]]:
-    """(priority, label, keyword, pattern, certainty), the most telling rules first; patterns expect lower case."""
+def needed_words(pattern: str) -> list[list[bytes]]:
+    """For each alternative of a pattern the words that every match of it holds, the most telling first."""
+    found, todo = [], [pattern]
+    while todo:
+        text = todo.pop()
+        if group := re.search(r"\(\?:([^()]*)\)(\??)", text):
+            todo += [text[:group.start()] + part + text[group.end():] for part in ([" "] if group[2] else group[1].split("|"))]
+        else:
+            plain = re.sub(r"\[[^]]*\][*+]?|\\d|.\?", " ", text)
+            found.append(sorted({w.encode() for w in plain.split()}, key=lambda w: (w in COMMON, -len(w), w)))
+    return found
+
+
+def signature_rules() -> list[tuple[int, str, re.Pattern, float, list[list[bytes]]]]:
+    """(priority, label, pattern, certainty, needed words), the most telling rules first; patterns expect lower case."""
     rules = []
     for line in FAMILIES.strip().splitlines():
-        label, keyword, name, tag = (part.strip() for part in line.split(" | "))
+        label, name, tag = (part.strip() for part in line.split(" | "))
         tag = tag.replace("\\.", " ").replace("-", " ").replace("[1 4] \\d", "[1-4] \\d")
         for priority, form, certainty in (TAG, ADDRESS, GRANT, NAME):
             # The word "license" stands inside the name, before a version, or after it.
             within = name.replace("(?: license)?", " licen[cs]e")
             full = f"{name.replace('(?: license)?', '')} licen[cs]e"
             own = (tag if priority > 2 else name if label.startswith("cc") else full if within == name
-                   else f"(?:{within}|{full})").encode()
-            # The first word of the keyword, as the text may separate words by anything.
-            word = (own if priority > 2 else keyword.encode()).split(b" ")[0]
-            word = re.match(rb"[0-9a-z]*", word)[0]
-            rules.append((priority, label, word, _as_regex(form.replace(b"%b", own)), certainty))
+                   else f"(?:{within}|{full})")
+            pattern = form.replace("%s", own)
+            rules.append((priority, label, _as_regex(pattern.encode()), certainty, needed_words(pattern)))
     return sorted(rules, key=lambda r: -r[0])
 
 
+def by_word(needed: list[list[list[bytes]]]) -> dict[bytes, list[tuple[int, list[bytes]]]]:
+    """The rules to think of when a text holds a word, each with the other words that it needs."""
+    out: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+    for rule, alternatives in enumerate(needed):
+        for first, *others in alternatives:
+            out.setdefault(first, []).append((rule, others))
+    return out
+
+
+def possible(text: bytes, index: dict[bytes, list[tuple[int, list[bytes]]]]) -> list[int]:
+    """Rules of which the text holds all words of an alternative; no other rule can match."""
+    return sorted({rule for word, rules in index.items() if word in text
+                   for rule, others in rules if all(other in text for other in others)})
+
+
 def detect(text: bytes, rules: list) -> list[tuple[int, int, str, float]]:
     """(start, end, label, certainty) of the signatures in a lower-case text, without those inside better ones."""
-    found = []
-    for priority, label, keyword, pattern, certainty in rules:
-        if keyword in text:
-            found += [(-priority, -(m.end() - m.start()), m.start(), m.end(), label, certainty) for m in pattern.finditer(text)]
+    found = [(-priority, m.start() - m.end(), m.start(), m.end(), label, certainty)
+             for priority, label, pattern, certainty, _ in rules for m in pattern.finditer(text)]
     kept: list[tuple[int, int, str, float]] = []
     for _, _, start, end, label, certainty in sorted(found, key=lambda x: x[:4]):
         if not any(a <= start and end <= b for a, b, _, _ in kept):
@@ -139,6 +163,7 @@ def detect(text: bytes, rules: list) -> list[tuple[int, int, str, float]]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rules = signature_rules()
     phrases = [(_as_regex(p.encode()), label) for p, label in PHRASES.items()]
+    index = by_word([r[-1] for r in rules] + [needed_words(p) for p in PHRASES])
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column(1)):
             data = lower_ascii(data)
@@ -147,11 +172,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw, cut = data.tobytes(), offsets.tolist()
             for i in range(n):
                 text = raw[cut[i]:cut[i + 1]]
-                if not any(word in text for word in GATE):
+                tried = possible(text, index)
+                if not tried:
                     rows.append((0, None, None, "", "", 0.0))
                     continue
-                base = [(m.start(), label) for pattern, label in phrases for m in pattern.finditer(text)]
-                found = detect(text, rules)
+                base = [(m.start(), phrases[k - len(rules)][1]) for k in tried if k >= len(rules)
+                        for m in phrases[k - len(rules)][0].finditer(text)]
+                found = detect(text, [rules[k] for k in tried if k < len(rules)])
                 place = (np.searchsorted(start, cut[i] + np.array([b[0] for b in base])) - at[i]).tolist() if base else [None]
                 labels = {b[1] for b in base}
                 rows.append((len(base), min(place), max(place), ",".join(sorted(labels)),

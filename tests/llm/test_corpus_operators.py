@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cityblotter.llm.licenses import scan_licenses
+from cityblotter.llm.licenses import EDGE, GAP, by_word, detect, possible, scan_licenses, signature_rules
 from cityblotter.llm.main_text import extract_main_text
 from cityblotter.llm.mixing import mix_sources, take_mixture
 from cityblotter.llm.near_vectors import near_vectors
@@ -236,6 +236,33 @@ def test_licenses(spark):
     assert scan_licenses(table.limit(0)).count() == 0
 
 
+def test_licenses_need_no_other_words(spark):
+    texts = {"Licensed under Creative Commons BY-SA 4.0": "cc-by-sa", "Expat license": "mit", "The PSF license": "python-2",
+             "0BSD license": "bsd-0", "GNU Library General Public License 2": "lgpl-2"}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert found(scan_licenses(table), "doc_id", "labels") == list(enumerate(texts.values()))
+    # One made-up match of each alternative of each rule: the choice by words must not change what is detected.
+    rules = signature_rules()
+    index = by_word([r[-1] for r in rules])
+    for _, label, pattern, _, _ in rules:
+        for text in samples(pattern.pattern):
+            assert pattern.search(text), (label, text)
+            assert detect(text, [rules[k] for k in possible(text, index)]) == detect(text, rules), (label, text)
+
+
+def samples(pattern):
+    """Texts that a pattern matches: each alternative once, without its optional parts."""
+    pattern = pattern.replace(GAP, b" ").removeprefix(EDGE[0]).removesuffix(EDGE[1]).decode()
+    todo = [pattern]
+    while todo:
+        text = todo.pop()
+        if group := re.search(r"\(\?:([^()]*)\)(\??)", text):
+            todo += [text[:group.start()] + part + text[group.end():] for part in ([""] if group[2] else group[1].split("|"))]
+        else:
+            text = re.sub(r"\[[^]]*\]\*|[a-z]\?", "", text)
+            yield re.sub(r"\[(.)[^]]*\]", r"\1", text).replace("\\d", "4").encode()
+
+
 def test_main_text(spark):
     # Made-up page.
     page = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use"
