@@ -2,8 +2,10 @@
 
 Every licence family has a name pattern; four kinds of signature are made from it, in the order of how much they prove:
 an identifier tag, the licence's web address, a grant ("licensed under the ..."), and the bare name with "licence".
-A rule is tried only on texts that hold all words of one of its alternatives. Of two detections the one whose place lies inside that of an equally
-good or better one is dropped, so "GNU Lesser General Public License" is not also a "General Public License".
+Short names that need no such word, the licences' own addresses and sentences of their texts have rules of their own.
+A rule is tried only on texts that hold all words of one of its alternatives. Of two detections the one whose place lies
+inside that of an equally good or better one is dropped, so "GNU Lesser General Public License" is not also a "General
+Public License".
 """
 
 from __future__ import annotations
@@ -92,16 +94,110 @@ cc-by-nd | (?:cc|creative commons) by nd(?: \\d \\d)? | cc-by-nd-[1-4]\\.\\d
 cc-by-sa | (?:cc|creative commons) by sa(?: \\d \\d)? | cc-by-sa-[1-4]\\.\\d
 cc-by | (?:cc|creative commons) by(?: \\d \\d)? | cc-by-[1-4]\\.\\d
 """
+#: label | short or full name that tells the licence without the word "license"
+SHORT_NAMES = """
+agpl-3 | (?:gnu )?(?:agplv?3|agpl(?: version| v)? v?3)(?: 0)?
+agpl | (?:gnu )?agpl
+lgpl-3 | (?:gnu )?(?:lgplv?3|lgpl(?: version| v)? v?3)(?: 0)?
+lgpl-2.1 | (?:gnu )?(?:lgplv?2 1|lgpl(?: version| v)? v?2 1)
+lgpl-2 | (?:gnu )?(?:lgplv?2|lgpl(?: version| v)? v?2)(?: 0)?
+lgpl | (?:gnu )?lgpl
+gpl-3 | (?:gnu )?(?:gplv?3|gpl(?: version| v)? v?3)(?: 0)?
+gpl-2 | (?:gnu )?(?:gplv?2|gpl(?: version| v)? v?2)(?: 0)?
+gpl-1 | (?:gnu )?(?:gplv?1|gpl(?: version| v)? v?1)(?: 0)?
+gpl | (?:gnu )?gpl
+gfdl | (?:gnu fdl|gfdl)
+apache-2 | (?:apache(?: version| v)? v?2 0|asl 2 0|apachev2)
+bsd-2 | (?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd license)
+bsd-3 | (?:bsd 3 clause|3 clause bsd|three clause bsd)
+bsd-4 | (?:bsd 4 clause|4 clause bsd|four clause bsd)
+mpl-2 | (?:mplv?2|mpl(?: version| v)? v?2)(?: 0)?
+mpl-1.1 | mpl(?: version| v)? v?1 1
+epl-2 | epl(?: version| v)? v?2(?: 0)?
+epl-1 | epl(?: version| v)? v?1(?: 0)?
+cddl | cddl
+wtfpl | wtfpl
+cc0 | creative commons (?:zero|cc0)
+"""
+#: label | address of the licence at those who wrote it
+ADDRESSES = """
+agpl-3 | gnu org licenses agpl(?: 3 0)?
+lgpl-3 | gnu org licenses lgpl 3 0
+lgpl-2.1 | gnu org licenses(?: old licenses)? lgpl 2 1
+lgpl-2 | gnu org licenses(?: old licenses)? lgpl 2 0
+lgpl | gnu org (?:licenses|copyleft) (?:lgpl|lesser)
+gpl-3 | gnu org licenses gpl 3 0
+gpl-2 | gnu org licenses(?: old licenses)? gpl 2 0
+gpl-1 | gnu org licenses(?: old licenses)? gpl 1 0
+gpl | gnu org (?:licenses|copyleft) gpl
+gfdl | gnu org (?:licenses|copyleft) fdl(?: 1 \\d)?
+apache-2 | apache org licenses license 2 0
+apache-1.1 | apache org licenses license 1 1
+mpl-2 | mozilla org (?:en us )?mpl 2 0
+mpl-1.1 | mozilla org (?:en us )?mpl (?:mpl )?1 1
+epl-2 | eclipse org (?:legal epl 2 0|org documents epl 2 0)
+epl-1 | eclipse org (?:legal epl v10|org documents epl v10|org documents epl 1 0)
+bsl-1 | boost org license 1 0
+unlicense | unlicense org
+wtfpl | wtfpl net
+ofl | (?:scripts sil org ofl|openfontlicense org)
+odbl | opendatacommons org licenses (?:odbl|dbcl)
+odc-by | opendatacommons org licenses by
+pddl | opendatacommons org licenses pddl
+php-3 | php net license 3(?: 01?)?
+cc0 | creativecommons org publicdomain zero(?: 1 0)?
+cc-by-nc-nd | creativecommons org licenses by (?:nc nd|nd nc)(?: \\d \\d)?
+cc-by-nc-sa | creativecommons org licenses by nc sa(?: \\d \\d)?
+cc-by-nc | creativecommons org licenses by nc(?: \\d \\d)?
+cc-by-nd | creativecommons org licenses by nd(?: \\d \\d)?
+cc-by-sa | creativecommons org licenses by sa(?: \\d \\d)?
+cc-by | creativecommons org licenses by(?: \\d \\d)?
+"""
+#: label | words of the licence's text; "~" is a stretch of any other text. Longer ones win over what they contain.
+SENTENCES = """
+mit | permission is hereby granted free of charge
+ncsa | permission is hereby granted free of charge ~ to deal with the software without restriction
+bsl-1 | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+ofl | permission is hereby granted free of charge to any person obtaining a copy of the font software
+bsd | redistribution and use in source and binary forms
+bsd-2 | redistribution and use in source and binary forms ~ provided with the distribution(?: \\d)? this software is provided
+bsd-3 | redistribution and use in source and binary forms ~ may be used to endorse or promote products derived from
+bsd-4 | redistribution and use in source and binary forms ~ all advertising materials mentioning ~ to endorse or promote products derived from
+apache-1.1 | redistribution and use in source and binary forms ~ includes software developed by the apache ~ to endorse or promote products derived from
+openssl | redistribution and use in source and binary forms ~ software developed by the openssl project ~ to endorse or promote products derived from
+isc | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
+bsd-0 | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software
+postgresql | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement
+apache-2 | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+agpl-3 | affero general public license as published by the free software foundation either version 3
+lgpl-3 | lesser general public license as published by the free software foundation either version 3
+lgpl-2.1 | lesser general public license as published by the free software foundation either version 2 1
+lgpl-2 | library general public license as published by the free software foundation either version 2
+gpl-3 | general public license as published by the free software foundation(?: either)? version 3
+gpl-2 | general public license as published by the free software foundation(?: either)? version 2
+zlib | in no event will the authors be held liable for any damages arising from the use of this software
+unlicense | this is free and unencumbered software released into the public domain
+wtfpl | you just do what the f[a-z]* you want to
+beerware | if we meet some day and you think this stuff is worth it you can buy me a beer
+artistic | the intent of this document is to state the conditions under which a package may be copied
+cc0 | to the extent possible under law ~ waived all copyright and related or neighboring rights
+"""
+#: The parts of a Creative Commons licence's full name.
+COMMONS = {"by": "attribution", "nc": " non(?: )?commercial", "sa": " share(?: )?alike",
+           "nd": " no(?: )?(?:derivs|derivatives|derivative works)"}
+STRETCH = rb"[\x00-\xff]{0,2000}?"
 #: Words that many texts or many rules hold, so that they tell little.
 COMMON = frozenset(b"licen license licenses general public version software identifier terms source under the org".split())
 TAG = 4, r"spdx license identifier %s", 1.0
-ADDRESS = 3, r"(?:opensource org licenses|spdx org licenses|choosealicense com licenses) %s", 0.95
+ADDRESS = 3, r"(?:opensource org licenses?|spdx org licenses|choosealicense com licenses) %s", 0.95
+OWN_ADDRESS = 3, "%s", 0.95
+SENTENCE = 3, "%s", 0.95
 GRANT = 2, r"(?:under|subject to|governed by|covered by)(?: the)?(?: terms of)?(?: the)? %s", 0.9
 NAME = 1, r"%s", 0.7
 
 
 def _as_regex(pattern: bytes) -> re.Pattern:
-    return re.compile(EDGE[0] + pattern.replace(b" ", GAP) + EDGE[1])
+    return re.compile(EDGE[0] + pattern.replace(b" ~ ", EDGE[1] + STRETCH + EDGE[0]).replace(b" ", GAP) + EDGE[1])
 
 
 def needed_words(pattern: str) -> list[list[bytes]]:
@@ -112,7 +208,7 @@ def needed_words(pattern: str) -> list[list[bytes]]:
         if group := re.search(r"\(\?:([^()]*)\)(\??)", text):
             todo += [text[:group.start()] + part + text[group.end():] for part in ([" "] if group[2] else group[1].split("|"))]
         else:
-            plain = re.sub(r"\[[^]]*\][*+]?|\\d|.\?", " ", text)
+            plain = re.sub(r"\[[^]]*\][*+]?|\\d|.\?|~", " ", text)
             found.append(sorted({w.encode() for w in plain.split()}, key=lambda w: (w in COMMON, -len(w), w)))
     return found
 
@@ -120,17 +216,27 @@ def needed_words(pattern: str) -> list[list[bytes]]:
 def signature_rules() -> list[tuple[int, str, re.Pattern, float, list[list[bytes]]]]:
     """(priority, label, pattern, certainty, needed words), the most telling rules first; patterns expect lower case."""
     rules = []
+
+    def add(label: str, own: str, *forms: tuple[int, str, float]) -> None:
+        for priority, form, certainty in forms:
+            pattern = form.replace("%s", own)
+            rules.append((priority, label, _as_regex(pattern.encode()), certainty, needed_words(pattern)))
+
     for line in FAMILIES.strip().splitlines():
         label, name, tag = (part.strip() for part in line.split(" | "))
+        name = name.replace("(?: version)? ", "(?: version| v)? v?")
         tag = tag.replace("\\.", " ").replace("-", " ").replace("[1 4] \\d", "[1-4] \\d")
-        for priority, form, certainty in (TAG, ADDRESS, GRANT, NAME):
-            # The word "license" stands inside the name, before a version, or after it.
-            within = name.replace("(?: license)?", " licen[cs]e")
-            full = f"{name.replace('(?: license)?', '')} licen[cs]e"
-            own = (tag if priority > 2 else name if label.startswith("cc") else full if within == name
-                   else f"(?:{within}|{full})")
-            pattern = form.replace("%s", own)
-            rules.append((priority, label, _as_regex(pattern.encode()), certainty, needed_words(pattern)))
+        # The word "license" stands inside the name, before a version, or after it.
+        within = name.replace("(?: license)?", " licen[cs]e")
+        full = f"{name.replace('(?: license)?', '')} licen[cs]e"
+        add(label, tag, TAG, ADDRESS)
+        add(label, name if label.startswith("cc") else full if within == name else f"(?:{within}|{full})", GRANT, NAME)
+    for table, forms in ((SHORT_NAMES, (GRANT, NAME)), (ADDRESSES, (OWN_ADDRESS,)), (SENTENCES, (SENTENCE,))):
+        for line in table.strip().splitlines():
+            add(*line.split(" | "), *forms)
+    for label in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"):
+        name = "".join(COMMONS[part] for part in label.split("-"))
+        add(f"cc-{label}", f"(?:(?:creative commons|cc) {name}(?: \\d \\d)?|{name} \\d \\d (?:international|unported|generic))", GRANT, NAME)
     return sorted(rules, key=lambda r: -r[0])
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cityblotter.llm.licenses import EDGE, GAP, by_word, detect, possible, scan_licenses, signature_rules
+from cityblotter.llm.licenses import EDGE, GAP, STRETCH, by_word, detect, possible, scan_licenses, signature_rules
 from cityblotter.llm.main_text import extract_main_text
 from cityblotter.llm.mixing import mix_sources, take_mixture
 from cityblotter.llm.near_vectors import near_vectors
@@ -250,9 +250,25 @@ def test_licenses_need_no_other_words(spark):
             assert detect(text, [rules[k] for k in possible(text, index)]) == detect(text, rules), (label, text)
 
 
+def test_licenses_by_short_names_addresses_and_texts(spark):
+    texts = {"Released as GPLv3.": "gpl-3", "It is GNU GPL software": "gpl", "LGPL 2.1 or later": "lgpl-2.1", "AGPL-3.0": "agpl-3",
+             "GNU General Public License v3": "gpl-3", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+             "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+             "see https://creativecommons.org/licenses/by-nc-sa/3.0/": "cc-by-nc-sa",
+             "http://www.gnu.org/licenses/old-licenses/gpl-2.0.html": "gpl-2", "https://www.gnu.org/licenses/": "",
+             "http://www.apache.org/licenses/LICENSE-2.0": "apache-2", "MPL 2.0": "mpl-2",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+             "# Redistribution and use in source and binary\n# forms are permitted. Neither the name of X nor of others may be used"
+             " to endorse or promote products derived from this software": "bsd-3",
+             "The committee sent commercial attribution reports by post": ""}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert found(scan_licenses(table), "doc_id", "labels") == same(enumerate(texts.values()))
+
+
 def samples(pattern):
     """Texts that a pattern matches: each alternative once, without its optional parts."""
-    pattern = pattern.replace(GAP, b" ").removeprefix(EDGE[0]).removesuffix(EDGE[1]).decode()
+    pattern = pattern.replace(EDGE[1] + STRETCH + EDGE[0], b" other words ").replace(GAP, b" ").removeprefix(EDGE[0]).removesuffix(EDGE[1]).decode()
     todo = [pattern]
     while todo:
         text = todo.pop()
