@@ -58,15 +58,16 @@ def scan_geojson(spark: SparkSession, path: str, repartition: int | None = None)
     return out.repartition(repartition) if repartition else out
 
 
-def read_by_suffix(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_by_suffix(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Pick the reader from the text after the last dot, case-sensitively.
 
-    ``csv``: headered CSV, bound by position to ``columns`` when given, else named by its header.
+    ``csv``: headered CSV, bound by position to ``columns`` when given, else named by its header;
+    ``multi_line`` for fields that hold line feeds.
     ``geojson``: one row per feature. Anything else raises ``ValueError``.
     """
     suffix = path.rstrip("/").rsplit(".", 1)[-1] if "." in path else ""
     if suffix == "csv":
-        return scan_csv_text(spark, path, columns) if columns else scan_csv_raw(spark, path)
+        return scan_csv_text(spark, path, columns, multi_line) if columns else scan_csv_raw(spark, path, multi_line)
     if suffix == "geojson":
         return scan_geojson(spark, path)
     raise ValueError(f"unsupported file type {suffix!r} for {path}")
