@@ -5,7 +5,7 @@ suffixes of a whole corpus in one sort would move every byte many times. So the
 
 1. Texts are cut into *runs*: neighbouring windows of ``LENGTH`` bytes that share their smallest ``ANCHOR``-byte hash.
    Equal windows always get the same anchor, so runs can be compared anchor by anchor. Only hashes travel.
-2. A run whose whole content also stands in a smaller document is settled. Contents that share an anchor but differ
+2. A run whose whole content, by 64-bit hash and length, also stands in a smaller document is settled. Contents that share an anchor but differ
    (where a repeated passage begins or ends) are *open*; one copy of each travels as text.
 3. The windows of open contents are suffix-sorted: prefix polynomial hashes and a binary search give the common
    extension of two suffixes, which a mergesort uses as its comparison. Equal neighbours are verified byte by byte.
@@ -104,13 +104,14 @@ class _Runs:
         whole = end > start
         start, end, doc = start[whole], end[whole], doc[whole]
         anchor = mix(low[start])
-        content = span_hashes(self.prefix, start, end + LENGTH - 1) & U((1 << 48) - 1)
+        content = span_hashes(self.prefix, start, end + LENGTH - 1)
+        size = end - start
         bucket = (anchor >> U(40)).astype(np.int64) % buckets
         anchor &= U((1 << 40) - 1)
-        order = np.lexsort((ids[doc], content, anchor, bucket))
-        anchor, content, bucket = anchor[order], content[order], bucket[order]
+        order = np.lexsort((ids[doc], size, content, anchor, bucket))
+        anchor, content, size, bucket = anchor[order], content[order], size[order], bucket[order]
         first = np.ones(len(order), bool)
-        first[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]) | (bucket[1:] != bucket[:-1])
+        first[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in (anchor, content, size, bucket)])
         self.start, self.end, self.doc = start[order], end[order], doc[order]
         self.entry = np.cumsum(first) - 1
         self.holder = np.flatnonzero(first)  # the run of the smallest id that has the entry's content
@@ -154,7 +155,8 @@ def _ask_contents(buckets: int):
                 runs = _Runs(_unpacked(rows), buckets)
                 ids, cut = runs.holder_ids(), np.searchsorted(runs.bucket, np.arange(buckets + 1))
                 used = np.flatnonzero(np.diff(cut))
-                payload = [_squeeze((runs.anchor[a:b], 5), (runs.content[a:b], 6), (ids[a:b], 8))
+                size = (runs.end - runs.start)[runs.holder]
+                payload = [_squeeze((runs.anchor[a:b], 5), (runs.content[a:b], 8), (size[a:b], 8), (ids[a:b], 8))
                            for a, b in zip(cut[used], cut[used + 1])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used), pa.array(np.full(len(used), block.as_py())), pa.array(np.diff(cut)[used]),
@@ -165,15 +167,15 @@ def _ask_contents(buckets: int):
 def _answer_contents(table: pa.Table) -> pa.Table:
     """Flags for each entry of a bucket: its content stands in a smaller document; its anchor has other contents too."""
     sizes = table.column("n").to_numpy()
-    parts = [_unsqueeze(p.as_py(), int(n), 5, 6, 8) for p, n in zip(table.column("payload"), sizes)]
-    anchor, content, ids = (np.concatenate(x) for x in zip(*parts))
+    parts = [_unsqueeze(p.as_py(), int(n), 5, 8, 8, 8) for p, n in zip(table.column("payload"), sizes)]
+    anchor, content, size, ids = (np.concatenate(x) for x in zip(*parts))
     ids = ids.view(np.int64)
-    order = np.lexsort((content, anchor))
-    a, c, d = anchor[order], content[order], ids[order]
+    order = np.lexsort((size, content, anchor))
+    a, c, n, d = anchor[order], content[order], size[order], ids[order]
     new_anchor = np.ones(len(a), bool)
     new_anchor[1:] = a[1:] != a[:-1]
     new = new_anchor.copy()
-    new[1:] |= c[1:] != c[:-1]
+    new[1:] |= (c[1:] != c[:-1]) | (n[1:] != n[:-1])
     kind, group = np.cumsum(new) - 1, np.cumsum(new_anchor) - 1
     smallest = np.minimum.reduceat(d, np.flatnonzero(new))
     at = np.flatnonzero(new_anchor)

@@ -130,6 +130,15 @@ def test_repeated_text(spark, docs, none, rows):
     assert cleaned.filter("doc_id = 200").first()["text"] is None and cleaned.filter("doc_id = 204").first()["text"] == ""
 
 
+def test_repeated_text_tells_similar_hashes_apart(spark):
+    # Made-up strings of 50 letters whose hashes agree in their lowest 48 bits.
+    pairs = [("ybiyhd", "ybjjra"), ("jnxbja", "tsofgd"), ("foroba", "tjdgpb")]
+    head = "jlgrghunyzlbcyrvrtgiwpvcrtjhgkuejfnsaumuodis"
+    texts = [head + end for pair in pairs for end in pair]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert find_repeated_text(spark, table).agg(F.sum("n_removed")).first()[0] == 0
+
+
 def test_repeated_windows_sorts_long_common_prefixes():
     data = np.frombuffer((b"a" * 120 + b"b" + b"a" * 90), np.uint8)
     start = np.arange(len(data) - LENGTH + 1)
