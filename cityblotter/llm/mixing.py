@@ -12,7 +12,6 @@ from cityblotter.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3
-FILL_PASSES = 2
 _KEY, _ID, _TEXT, _EPOCHS = (f"__mixture_{name}" for name in ("key", "id", "text", "epochs"))
 
 
@@ -43,7 +42,7 @@ def running_words(rows: DataFrame, fineness: float) -> DataFrame:
 
     Keys are cut into ranges of which each holds about as many rows as there are ranges. Words are summed by range, the
     range sums are added up along each source, and only rows of one range are sorted together. Rows that tie in key and
-    id get the same sum.
+    id get the same sum; ``together`` are their own words.
     """
     cut = F.floor(F.log("key") * fineness)
     rows = rows.withColumn("range", cut)
@@ -52,7 +51,8 @@ def running_words(rows: DataFrame, fineness: float) -> DataFrame:
             .withColumn("base", F.coalesce(F.sum("range_words").over(up_to), F.lit(0)))
             .select(F.col("source").alias("s"), F.col("range").alias("r"), "base"))
     inside = Window.partitionBy("source", "range").orderBy("key", "doc_id")
-    return (rows.withColumn("inside", F.sum("size").over(inside))
+    ties = Window.partitionBy("source", "range", "key", "doc_id")
+    return (rows.withColumns({"inside": F.sum("size").over(inside), "together": F.sum("size").over(ties)})
             .join(base, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
             .withColumn("reached", F.col("base") + F.col("inside")).drop("range", "inside", "s", "r", "base"))
 
@@ -68,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
 
     A source first gives all of its documents as often as whole epochs fit its target. The rest comes from a weighted
     sample: each document draws an exponential key, divided by its quality weight, and documents are taken in the order
-    of keys while they fit; the gap that remains is filled from later documents that fit it, in ``FILL_PASSES`` passes.
+    of keys while they fit; the gap that remains is filled from later documents, until none is left that fits it.
     Returns one row per input row: ``doc_id``, ``text_key`` (a hash of the text), ``source``, ``size`` in words,
     ``source_size``, ``target`` and ``epochs``. Draws depend on id, text and ``seed`` only, so reruns agree and rows that
     repeat id and text are taken alike. NULL texts have no words; documents without words come with every epoch and
@@ -89,16 +89,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
             .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
             .withColumn("gap", F.col("target") - F.col("whole") * F.col("source_size")))
     settled = []
-    for _ in range(1 + FILL_PASSES):
-        left = materialize(spark, running_words(left, fineness), "sampling-order")
+    left = materialize(spark, running_words(left, fineness), "sampling-order")
+    # Each pass takes at least the first documents of every source that has some left, so the passes end.
+    while not settled or not left.isEmpty():
         fits = F.col("reached") <= F.col("gap")
         used = left.filter(fits).groupBy(F.col("source").alias("s")).agg(F.max("reached").alias("used"))
         settled.append(left.filter(fits).withColumn("extra", F.lit(1)))
         left = (left.filter(~fits).join(used, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "reached")
                 .withColumn("gap", F.col("gap") - F.coalesce("used", F.lit(0))).drop("used"))
-        settled.append(left.filter("size > gap").withColumn("extra", F.lit(0)))
-        left = left.filter("size <= gap")
-    settled.append(left.withColumn("extra", F.lit(0)))
+        settled.append(left.filter("together > gap").withColumn("extra", F.lit(0)))
+        left = materialize(spark, running_words(left.filter("together <= gap").drop("together"), fineness), "sampling-order")
     columns = ["doc_id", "text_key", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("epochs")]
     return reduce(DataFrame.union, [part.select(*columns) for part in settled])
 

@@ -203,6 +203,24 @@ def test_mixing(spark, docs, none):
     assert mix_sources(spark, none).count() == 0
 
 
+def test_mixing_leaves_no_gap_that_a_document_fits(spark):
+    # Made-up sources: some very long documents among many short ones, and repeated rows.
+    draw = random.Random(9)
+    sizes = [(i, draw.choice([3000, 2100, 1500, 900]) if i % 20 == 0 else draw.randint(1, 40), f"s{i % 3}") for i in range(900)]
+    rows = [(i, "w " * n, source) for i, n, source in sizes]
+    mixed = mix_sources(spark, spark.createDataFrame([*rows, *rows[:30]], "doc_id long, text string, source string")).collect()
+    assert len(mixed) == 930
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in mixed if r["source"] == source]
+        gap = own[0]["target"] - sum(r["epochs"] * r["size"] for r in own)
+        least = min(r["epochs"] for r in own)
+        alike = {}
+        for r in own:
+            if r["epochs"] == least:
+                alike[r["doc_id"]] = alike.get(r["doc_id"], 0) + r["size"]
+        assert gap >= -1e-6 and (len({r["epochs"] for r in own}) == 1 or min(alike.values()) > gap)
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(12, 8))
