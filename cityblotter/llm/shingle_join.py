@@ -113,14 +113,18 @@ def signatures(token: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     n = len(token)
     need = _allowed_loss(n, percent) + 1
     rare = token[~frequent][:need]
-    if len(rare) == need or n < 2:
+    if len(rare) == need or n < 2 and percent > 50:
         return rare
     need -= len(rare)
     common = token[frequent]
     found = [rare]
     # Partners of other sizes must deal their shingles alike, so a set signs for each size level a pair may have.
-    for level in {n.bit_length(), (100 * n // percent).bit_length()}:
+    for level in range(n.bit_length(), (100 * n // percent).bit_length() + 1):
         classes = max(1, (1 << level) // 16)
+        if (percent * (1 << level - 1) + 99) // 100 <= classes:
+            # A pair of this level may share no two shingles of one class, so single ones have to do.
+            found.append(common[:need])
+            continue
         kind = (mix(common ^ U(0x2545F4914F6CDD1D)) % U(classes)).astype(np.int64)
         repeated = np.ones(len(common), bool)
         repeated[np.unique(kind, return_index=True)[1]] = False

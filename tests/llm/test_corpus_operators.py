@@ -17,7 +17,7 @@ from cityblotter.llm.near_vectors import near_vectors
 from cityblotter.llm.packing import closest_fill, pack_documents
 from cityblotter.llm.repeated_text import LENGTH, find_repeated_text, remove_repeated_text, repeated_windows
 from cityblotter.llm.repetition import longest_repeats, repetition_rules
-from cityblotter.llm.shingle_join import drop_near_copies, shingle_components
+from cityblotter.llm.shingle_join import drop_near_copies, shingle_components, signatures
 from cityblotter.llm.tokens import VOCABULARY, token_prefixes, with_token_budget
 from cityblotter.llm.toxicity import drop_toxic, score_severity, train_severity
 
@@ -98,6 +98,19 @@ def test_shingle_components_of_large_groups(spark):
     assert found(shingle_components(spark, spark.createDataFrame(rows, SCHEMA)), "doc_id", "n_shingles", "component_id") == expected
 
 
+@pytest.mark.parametrize("percent", [1, 10, 20, 30, 50, 75])
+def test_alike_sets_of_frequent_shingles_share_a_signature(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(3000):
+        n = int(draw.integers(1, 60))
+        both = int(draw.integers(1, n + 1))
+        every = draw.permutation(np.unique(draw.integers(0, 1 << 63, 2 * n + 200 // percent, dtype=np.uint64)))
+        a, b = np.sort(every[:n]), np.sort(every[n - both:n - both + int(draw.integers(both, len(every) - n + both + 1))])
+        shared = len(np.intersect1d(a, b))
+        if 100 * shared >= percent * len(np.union1d(a, b)) and (len(a) != len(b) or (a != b).any()):
+            assert np.intersect1d(*(signatures(x, x % np.uint64(8) > 0, percent) for x in (a, b))).size, (len(a), len(b), shared)
+
+
 def test_shingle_components(spark, docs, none, rows):
     assert found(shingle_components(spark, docs), "doc_id", "n_shingles", "component_id") == shingle_groups(rows)
     assert shingle_components(spark, none).count() == 0
