@@ -12,6 +12,7 @@ from cityblotter.llm.near_vectors import near_vectors
 from cityblotter.llm.packing import pack_documents
 from cityblotter.llm.repeated_text import find_repeated_text
 from cityblotter.llm.repetition import repetition_rules
+from cityblotter.llm.secret_scan import scan_secrets, summarize_secrets
 from cityblotter.llm.shingle_join import shingle_components
 from cityblotter.llm.tokens import token_prefixes, with_token_budget
 from cityblotter.llm.toxicity import score_severity, train_severity
@@ -69,3 +70,8 @@ def license_report(spark: SparkSession, tables_root: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_root: str) -> DataFrame:
     """Main text of all web pages."""
     return extract_main_text(spark.read.parquet(f"{tables_root}/pages.parquet"))
+
+
+def secret_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Where documents hold keys, tokens and passwords."""
+    return summarize_secrets(scan_secrets(spark.read.parquet(f"{tables_root}/documents.parquet")))
