@@ -44,13 +44,16 @@ def tag_neighborhoods(incidents: DataFrame, polygons: DataFrame) -> DataFrame:
     return join_points_to_polygons(incidents, polygons.select(*POLYGON_ATTRS, "parts"), POLYGON_ATTRS)
 
 
+def with_incident_ids(tagged: DataFrame) -> DataFrame:
+    """``incident_id`` for each pair of incident and containing polygon."""
+    return tagged.withColumn("incident_id", stable_key(
+        "incident_type", "incident_number", "report_number", F.when(F.col("geometry").isNotNull(), neighborhood_key())))
+
+
 def all_incidents(fire_landed: DataFrame, crime_landed: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """The 25-column incident table with a unique 64-bit ``incident_id`` per (incident, polygon) row."""
     tagged = tag_neighborhoods(staged_incidents(fire_landed, crime_landed), distinct_polygons(neighborhoods))
-    with_id = tagged.withColumn("incident_id", stable_key(
-        "incident_type", "incident_number", "report_number",
-        F.when(F.col("geometry").isNotNull(), neighborhood_key())))
-    return with_id.select(*ALL_INCIDENT_COLUMNS)
+    return with_incident_ids(tagged).select(*ALL_INCIDENT_COLUMNS)
 
 
 def build_all_incidents(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -107,10 +110,7 @@ def build_star(fire_landed: DataFrame, crime_landed: DataFrame, neighborhoods: D
     """All six star tables as lazy DataFrames, dimensions first. ``staged`` may pass a materialised
     ``staged_incidents`` so the feeds are staged once for all tables."""
     staged = staged if staged is not None else staged_incidents(fire_landed, crime_landed)
-    incidents = tag_neighborhoods(staged, distinct_polygons(neighborhoods))
-    incidents = incidents.withColumn("incident_id", stable_key(
-        "incident_type", "incident_number", "report_number",
-        F.when(F.col("geometry").isNotNull(), neighborhood_key())))
+    incidents = with_incident_ids(tag_neighborhoods(staged, distinct_polygons(neighborhoods)))
     return {
         "dim_incident_type": incident_type_dimension(staged),
         "dim_neighborhood": neighborhood_dimension(neighborhoods),
