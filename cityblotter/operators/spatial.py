@@ -120,22 +120,29 @@ _INDEX_CACHE: dict = {}
 def _cell_index(polygons: DataFrame, attrs: list[str], parts_col: str, cell_size: float, limit: int):
     """The cell index of a polygon layer and whether it is small enough to broadcast.
 
-    The index is bounded by the map, not by the points. It is cached and kept per session and polygon plan
-    (semantic hash), so the size check, the join and later jobs over the same map share one build.
+    The index is bounded by the map, not by the points. It is cached under a digest of the shapes and their names, so jobs
+    over the same map share one build, and a map that was replaced under the same path is indexed anew. The index that it
+    takes the place of is released.
     """
     spark = polygons.sparkSession
-    key = (spark.sparkContext.applicationId, polygons.semanticHash(), tuple(attrs), parts_col, float(cell_size), limit)
-    hit = _INDEX_CACHE.get(key)
-    if hit is not None:
-        return hit
+    shape = F.xxhash64(*[F.col(f"`{a}`") for a in attrs], parts_col)
+    content = polygons.agg(F.count("*"), F.bit_xor(shape), F.sum(shape.bitwiseAND(0xFFFFFFFF))).first()
+    digest = ",".join(map(str, content))
+    use = (spark.sparkContext.applicationId, tuple(attrs), parts_col, float(cell_size), limit)
+    hit = _INDEX_CACHE.get(use)
+    if hit is not None and hit[0] == digest:
+        return hit[1:]
     cells = polygon_cells(polygons, attrs, parts_col, cell_size)
+    # The digest is part of the plan: Spark tells cached tables apart by their plans, and a plan names files, not contents.
     renamed = cells.select(*[F.col(a).alias(a) for a in attrs], F.col("cell_x").alias("_pcx"),
                            F.col("cell_y").alias("_pcy"), F.col("full").alias("_full"),
-                           F.col("parts").alias("_pparts")).cache()
+                           F.col("parts").alias("_pparts"), F.lit(digest).alias("_digest")).cache()
     size = renamed.agg(F.sum(F.aggregate("_pparts", F.lit(0), lambda a, q: a + F.size(q))).alias("n"),
                        F.count(F.lit(1)).alias("rows")).first()
     small = (size["n"] or 0) + (size["rows"] or 0) <= limit
-    _INDEX_CACHE[key] = (renamed, small)
+    if hit is not None:
+        hit[1].unpersist()
+    _INDEX_CACHE[use] = (digest, renamed, small)
     return renamed, small
 
 
@@ -161,4 +168,4 @@ def join_points_to_polygons(points: DataFrame, polygons: DataFrame, attrs: list[
     cond = ((F.col("_cx") == F.col("_pcx")) & (F.col("_cy") == F.col("_pcy"))
             & (F.col("_full") | F.exists("_pparts", lambda q: strictly_inside(q, x, y, xe, ye))))
     joined = pts.join(right, cond, how)
-    return joined.drop("_cx", "_cy", "_pcx", "_pcy", "_full", "_pparts")
+    return joined.drop("_cx", "_cy", "_pcx", "_pcy", "_full", "_pparts", "_digest")

@@ -17,7 +17,7 @@ from cityblotter.operators.conform import union_conformed
 from cityblotter.plans import feeds, inputs, refresh, staging, star
 from cityblotter.schemas import STAGED_CRIME_COLUMNS, STAGED_FIRE_COLUMNS
 from cityblotter.session import materialize, warehouse_root
-from cityblotter.sources.editions import Edition
+from cityblotter.sources.editions import Edition, buckets_for
 from cityblotter.sources.feed import quarantined_records
 from cityblotter.sources.tables import read_table
 
@@ -143,11 +143,11 @@ def store_staged_feed(spark: SparkSession, tables_root: str, feed: str, store_ro
     key, columns, _, stage = STAGED_FEEDS[feed]
     edition = Edition(spark, store_root)
     none = F.lit(None)
-    edition.replace("staged", stage(spark, tables_root).select(*columns, none.cast("long").alias("last_fetch_id"),
-                                                              none.cast("timestamp_ntz").alias("last_fetched_at")), key)
+    staged = stage(spark, tables_root).select(*columns, none.cast("long").alias("last_fetch_id"), none.cast("timestamp_ntz").alias("last_fetched_at"))
+    landed = read_table(spark, tables_root, "fire_calls" if feed == "fire" else "crime_offenses")
+    edition.replace("staged", staged, key, buckets_for(landed.count()))
     for name in ("applied_pages", "quarantine"):
-        schema, by = refresh.UPDATE_TABLES[name]
-        edition.replace(name, spark.createDataFrame([], schema), by)
+        edition.create(name, *refresh.UPDATE_TABLES[name])
     edition.publish()
 
 

@@ -98,3 +98,21 @@ def test_matches_exact_brute_force_on_real_map(spark, tiny):
     for (x, y), ids in got.items():
         expected = {oid for oid, parts in polys if any(_inside_part(p, x, y) for p in parts)}
         assert ids == expected, (x, y)
+
+
+def test_a_map_replaced_under_the_same_path_is_used_at_once(spark, scratch):
+    from cityblotter.plans import staging, star
+
+    # Squares and names made up for the test.
+    def districts(name, corner):
+        ring = [[corner, 0], [corner + 1, 0], [corner + 1, 1], [corner, 1], [corner, 0]]
+        (spark.createDataFrame([(1, name, "n", "Polygon", str([ring]))],
+                               "objectid long, l_hood string, s_hood string, geometry_type string, coordinates string")
+         .coalesce(1).write.mode("overwrite").parquet(f"{scratch}/map"))
+        points = spark.createDataFrame([(0.5, 0.5), (1.5, 0.5)], "longitude double, latitude double")
+        tagged = star.tag_neighborhoods(points, staging.distinct_polygons(spark.read.parquet(f"{scratch}/map")))
+        return {r["longitude"]: r["district"] for r in tagged.collect()}
+
+    assert districts("old", 0) == {0.5: "old", 1.5: None}
+    assert districts("new", 1) == {0.5: None, 1.5: "new"}
+    assert districts("old", 0) == {0.5: "old", 1.5: None}
