@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityblotter.llm.tokens import VOCABULARY, WordEncoder, batches_of_texts
+from cityblotter.llm.tokens import VOCABULARY, batches_of_texts, shared_encoder
 from cityblotter.session import materialize
 
 CAPACITY = 2048
@@ -75,7 +75,7 @@ def _pieces(path: str):
                         ("doc_tokens", pa.int64()), ("number", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(path, ids=True), TaskContext.get().partitionId() << 32
+        encoder, number = shared_encoder(path, ids=True), TaskContext.get().partitionId() << 32
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):

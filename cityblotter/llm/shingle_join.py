@@ -15,8 +15,9 @@ How pairs are found without comparing everything:
 * **Verification.** Candidate pairs pass a size test and a bitmap bound on the symmetric difference (both exact
   filters), then their whole sets are intersected.
 
-Large signature groups are first compared with a few members each, and in full only between members that are still in
-different components, so that a large group of near copies doesn't cost all of its pairs.
+Large signature groups are first compared with a few members each. What then is outside of the component that holds most of
+its group is compared with more members of that one. Only members that are still in different components are compared in
+full, so that a large group of near copies doesn't cost all of its pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ LEAST_FREQUENT = 20
 BITMAP_WORDS = 16
 LARGE_GROUP = 64
 PIVOTS = 6
+MORE_PIVOTS = 24
 BROADCAST_IDS = 500_000
 
 
@@ -260,18 +262,28 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
     links = materialize(spark, matches(pairs), "links")
     groups = connected_components(spark, links, "x", "y")
 
-    placed = (large.select("sign", "node").join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    open_signs = (placed.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .filter("low < high").select("sign"))
-    rest = placed.join(open_signs, "sign")
+    def open_groups(groups: DataFrame) -> DataFrame:
+        """Members of large groups that lie in several components, with the component that holds most of the group."""
+        placed = (large.select("sign", "node").join(groups, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")))
+        held = placed.groupBy("sign", "component").count().groupBy("sign").agg(
+            F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+        return placed.join(held.filter("components > 1").drop("components"), "sign")
+
+    rest = materialize(spark, open_groups(groups), "open-groups")
+    if not rest.isEmpty():
+        more = rest.filter("component = main").groupBy("sign").agg(F.array_distinct(F.array(*(
+            F.min_by("node", F.xxhash64("node", F.lit(PIVOTS + k))) for k in range(MORE_PIVOTS)))).alias("pivots"))
+        stars = (rest.filter("component <> main").select("sign", F.col("node").alias("x")).join(more, "sign")
+                 .select("x", F.explode("pivots").alias("y")).filter("x <> y"))
+        links = links.union(materialize(spark, matches(stars), "links"))
+        groups = connected_components(spark, links, "x", "y")
+        rest = open_groups(groups)
     rest = materialize(spark, rest.join(nodes.select("node", "n", "bits"), "node")
-                       .select("sign", "node", "component", "n", *_bit_columns()), "open-groups")
+                       .select("sign", "node", "component", "main", "n", *_bit_columns()), "open-groups")
     if not rest.isEmpty():
         # Of two members in different components, one is outside the component that holds most of the group.
-        main = (rest.groupBy("sign", "component").count().groupBy("sign")
-                .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-        outside = rest.join(main, "sign").filter("component <> main")
+        outside = rest.filter("component <> main")
         once = (F.col("b.component") == F.col("a.main")) | (F.col("a.component") < F.col("b.component"))
         across = (outside.alias("a").join(rest.alias("b"), (F.col("a.sign") == F.col("b.sign"))
                                           & (F.col("a.component") != F.col("b.component")) & once

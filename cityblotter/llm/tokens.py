@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY = os.path.join("$TOKENIZER_DIR", "word_bpe_49k.json")
-MAX_KEPT_WORDS = 300_000
+MAX_KEPT_WORDS = 1_000_000
 MAX_KEPT_LENGTH = 48
+MARKS = ",.;:!?"
 
 
 class WordEncoder:
-    """Token counts or ids of words, each distinct one encoded once. ``path`` may name environment variables."""
+    """Token counts or ids of words, each distinct one encoded once. ``path`` may name environment variables.
+
+    The vocabulary ignores case and never joins a letter with a mark after it, so words that differ only in these share the
+    encoding of their letters.
+    """
 
     def __init__(self, path: str, ids: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -32,19 +39,46 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.value = (lambda e: np.array(e.ids, "<u4").tobytes()) if ids else len
         self.known: dict[str, object] = {}
+        self.letters: dict[str, object] = {}
+        self.marks = dict(zip(MARKS, self._encode(list(MARKS)))) | {"": b"" if ids else 0}
+
+    def _encode(self, words: list[str]) -> Iterator:
+        return map(self.value, self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def _learn(self, words: set[str]) -> None:
+        """Put the values of ``words`` into ``known``."""
+        plain, other = [], []
+        for word in words:
+            mark = word[-1:] if word[-1:] in self.marks else ""
+            letters = word[:-1] if mark else word
+            # A capital sigma has two small forms, which Python tells apart by place.
+            if letters.isalpha() and "\u03a3" not in letters:
+                plain.append((word, letters.lower(), mark))
+            else:
+                other.append(word)
+        new = list({letters for _, letters, _ in plain} - self.letters.keys())
+        if len(self.letters) + len(new) > MAX_KEPT_WORDS:
+            self.letters = {}
+            new = list({letters for _, letters, _ in plain})
+        self.letters.update(zip(new, self._encode(new)))
+        self.known.update((word, self.letters[letters] + self.marks[mark]) for word, letters, mark in plain)
+        self.known.update(zip(other, self._encode(other)))
 
     def encode(self, texts: list[str]) -> list[list]:
         """For each text the values of its words; words end at blanks and line feeds, other white space is inside them."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
+        words = set().union(*split)
+        new = words - self.known.keys()
         if len(self.known) + len(new) > MAX_KEPT_WORDS:
-            self.known = {}
-            new = list(set().union(*split))
-        self.known.update(zip(new, map(self.value, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            # The older half goes; words of these texts that were in it are encoded again.
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            new = words - self.known.keys()
+        self._learn(new)
         out = [list(map(self.known.__getitem__, s)) for s in split]
         for word in new:
             if len(word) > MAX_KEPT_LENGTH:
                 del self.known[word]
+                self.letters.pop(word.rstrip(MARKS).lower(), None)
         return out
 
     def at(self, text: str, end: int) -> int:
@@ -52,6 +86,12 @@ class WordEncoder:
         return len(self.tokenizer.encode(text[:end], add_special_tokens=False).ids)
 
 
+@lru_cache(2)
+def shared_encoder(path: str, ids: bool = False) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that each task finds the words of those before it."""
+    return WordEncoder(path, ids)
+
+
 def batches_of_texts(column: pa.Array, characters: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
     """(index of the first text, texts) for runs of whole texts of about as many characters; NULL is empty."""
     first, held, size = 0, [], 0
@@ -67,7 +107,7 @@ def batches_of_texts(column: pa.Array, characters: int = 1 << 20) -> Iterator[tu
 
 def _count(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = shared_encoder(path)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
                 counts = encoder.encode(texts)

@@ -60,8 +60,9 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 @dataclass
 class SeverityModel:
-    """``weights`` by feature and one rising threshold per grade above 0."""
+    """The features that count, in order, their weights, and one rising threshold per grade above 0."""
 
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -70,9 +71,8 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -30, 30)))
 
 
-def severity_grades(toxic: np.ndarray, row: np.ndarray, feature: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """Grade 0 for clean texts; toxic ones get 1, or 2 if they hold more strongly tied features than half of them do."""
-    strong = np.bincount(row[odds[feature] > 2], minlength=len(toxic))
+def severity_grades(toxic: np.ndarray, strong: np.ndarray) -> np.ndarray:
+    """Grade 0 for clean texts; toxic ones get 1, or 2 if they hold more strongly tied features (``strong``) than half of them do."""
     grades = toxic.astype(np.int64)
     if toxic.any():
         grades[toxic & (strong > np.median(strong[toxic]))] = 2
@@ -115,33 +115,38 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
     found = (docs.select("doc_id", "text").join(sample, "doc_id").select((F.col("toxic") > 0).alias("toxic"), F.col("text"))
              .mapInArrow(_sample_features, "toxic boolean, features array<int>").toArrow())
-    weights = np.zeros(1 << TABLE_BITS, np.float32)
     toxic = found.column("toxic").to_numpy().astype(bool)
     if not toxic.any() or toxic.all():
-        return SeverityModel(weights, np.array([30.0, 30.0]))
+        return SeverityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), np.array([30.0, 30.0]))
     lists = found.column("features").combine_chunks()
+    del found
     feature = lists.flatten().to_numpy()
-    row = np.repeat(np.arange(len(toxic)), np.diff(lists.offsets.to_numpy()))
-    bad = np.bincount(feature[toxic[row]], minlength=len(weights))
-    good = np.bincount(feature[~toxic[row]], minlength=len(weights))
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    # Small whole numbers and only the features of several texts: this runs beside whatever else the driver holds.
+    bad = np.bincount(feature[toxic[row]], minlength=1 << TABLE_BITS).astype(np.int32)
+    both = np.bincount(feature, minlength=1 << TABLE_BITS).astype(np.int32)
+    common = np.flatnonzero(both >= LEAST_TEXTS).astype(np.int32)
+    bad, both = bad[common], both[common]
     share = toxic.sum() / (~toxic).sum()
-    odds = np.log((bad + 0.5 * share) / ((good + 0.5) * share))
+    strong = np.zeros(1 << TABLE_BITS, bool)
+    strong[common] = np.log((bad + 0.5 * share) / ((both - bad + 0.5) * share)) > 2
+    grades = severity_grades(toxic, np.bincount(row[strong[feature]], minlength=len(toxic)))
     # Keep the features whose texts differ most from the average mix of toxic and clean ones.
-    gain = np.where(bad + good >= LEAST_TEXTS, (bad - (bad + good) * toxic.mean()) ** 2 / np.maximum(bad + good, 1), 0)
-    chosen = np.argsort(-gain, kind="stable")[:FEATURES]
-    chosen = chosen[gain[chosen] > 0]
-    place = np.full(len(weights), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[feature] >= 0
-    fitted, cuts = fit_ordinal(severity_grades(toxic, row, feature, odds), row[used], place[feature[used]], len(chosen))
-    weights[chosen] = fitted
-    return SeverityModel(weights, cuts)
-
-
-def _score(model):
+    gain = (bad - both * toxic.mean()) ** 2 / both
+    best = np.argsort(-gain, kind="stable")[:FEATURES]
+    chosen = np.sort(common[best[gain[best] > 0]])
+    strong[:] = False
+    strong[chosen] = True
+    used = strong[feature]
+    weights, cuts = fit_ordinal(grades, row[used], np.searchsorted(chosen, feature[used]), len(chosen))
+    return SeverityModel(chosen, weights.astype(np.float32), cuts)
+
+
+def _score(model: SeverityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, cuts = model.value
-        scorer, keep = SeverityModel(weights, cuts), weights != 0
+        weights = np.zeros(1 << TABLE_BITS, np.float32)
+        weights[model.features] = model.weights
+        keep = weights != 0
         for batch in batches:
             firsts, scores = [], []
             for first, text, feature in text_features(batch.column(0), keep):
@@ -150,7 +155,7 @@ def _score(model):
             score = np.zeros(len(batch))
             for first, (text, weight) in zip(firsts, scores):
                 np.add.at(score, first + text, weight)
-            chance = scorer.at_least(score)
+            chance = model.at_least(score)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array(chance.sum(1)), pa.array(chance[:, 0])],
                 [*batch.schema.names[1:], "severity", "toxic_chance"])
@@ -163,16 +168,14 @@ def score_severity(spark: SparkSession, docs: DataFrame, model: SeverityModel) -
     A document is rejected if its chance of being toxic is over ``REJECT_FROM``. NULL and empty texts have no features and get the
     severity that features leave open, near 0. Repeated rows give repeated results; other columns are ignored.
     """
-    shared = spark.sparkContext.broadcast((model.weights, model.thresholds))
     return (docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long"))
-            .mapInArrow(_score(shared), "doc_id long, severity double, toxic_chance double")
+            .mapInArrow(_score(model), "doc_id long, severity double, toxic_chance double")
             .withColumn("rejected", F.col("toxic_chance") > REJECT_FROM))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``docs`` without the rows that :func:`score_severity` rejects; columns and other rows stay as they are."""
-    shared = spark.sparkContext.broadcast((model.weights, model.thresholds))
-    score = _score(shared)
+    score = _score(model)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
