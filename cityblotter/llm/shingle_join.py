@@ -197,17 +197,21 @@ def _may_match(percent: int):
     return _similar_sizes(percent) & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
 
 
-def _bit_columns():
-    """The bitmap as plain columns, which compile to much faster code than an array; larger bitmaps are only marked."""
+def _bit_columns(percent: int):
+    """The bitmap as plain columns, which compile to much faster code than an array.
+
+    Sets that outgrow it are marked. They, and all that are similar to them in size, keep their bitmaps as arrays too.
+    """
+    least = 64 * BITMAP_WORDS * percent // 100
     return [*(F.coalesce(F.col("bits")[i], F.lit(0)).alias(f"bits{i}") for i in range(BITMAP_WORDS)),
-            (F.size("bits") > BITMAP_WORDS).alias("larger")]
+            (F.size("bits") > BITMAP_WORDS).alias("larger"), F.when(F.col("n") >= least, F.col("bits")).alias("bits")]
 
 
 def _may_match_plain(percent: int):
-    """Like ``_may_match`` for rows with ``_bit_columns``; pairs with a larger bitmap pass the bitmap test."""
+    """Like ``_may_match`` for rows with ``_bit_columns``."""
     apart = sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
-    return _similar_sizes(percent) & (F.col("a.larger") | F.col("b.larger") | (
-        (100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
+    return _similar_sizes(percent) & F.when(F.col("a.larger") | F.col("b.larger"), _may_match(percent)).otherwise(
+        (100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n")))
 
 
 def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -280,7 +284,7 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
         groups = connected_components(spark, links, "x", "y")
         rest = open_groups(groups)
     rest = materialize(spark, rest.join(nodes.select("node", "n", "bits"), "node")
-                       .select("sign", "node", "component", "main", "n", *_bit_columns()), "open-groups")
+                       .select("sign", "node", "component", "main", "n", *_bit_columns(percent)), "open-groups")
     if not rest.isEmpty():
         # Of two members in different components, one is outside the component that holds most of the group.
         outside = rest.filter("component <> main")
