@@ -11,6 +11,7 @@ Public License".
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -185,6 +186,7 @@ cc0 | to the extent possible under law ~ waived all copyright and related or nei
 #: The parts of a Creative Commons licence's full name.
 COMMONS = {"by": "attribution", "nc": " non(?: )?commercial", "sa": " share(?: )?alike",
            "nd": " no(?: )?(?:derivs|derivatives|derivative works)"}
+#: What " ~ " in a sentence stands for: sentences further apart than this aren't taken for one licence text.
 STRETCH = rb"[\x00-\xff]{0,2000}?"
 #: Words that many texts or many rules hold, so that they tell little.
 COMMON = frozenset(b"licen license licenses general public version software identifier terms source under the org".split())
@@ -260,9 +262,17 @@ def detect(text: bytes, rules: list) -> list[tuple[int, int, str, float]]:
     found = [(-priority, m.start() - m.end(), m.start(), m.end(), label, certainty)
              for priority, label, pattern, certainty, _ in rules for m in pattern.finditer(text)]
     kept: list[tuple[int, int, str, float]] = []
+    # Kept signatures that lie in no other one: their starts ascend, and so do their ends.
+    starts: list[int] = []
+    ends: list[int] = []
     for _, _, start, end, label, certainty in sorted(found, key=lambda x: x[:4]):
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
-            kept.append((start, end, label, certainty))
+        after = bisect_right(starts, start)
+        if after and ends[after - 1] >= end:
+            continue
+        kept.append((start, end, label, certainty))
+        first = after - (after > 0 and starts[after - 1] == start)
+        last = bisect_right(ends, end)
+        starts[first:last], ends[first:last] = [start], [end]
     return kept
 
 
@@ -303,7 +313,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower case. Returns per row of ``docs``: ``doc_id``,
     ``n_words``, ``n_base`` (places of the phrases in ``PHRASES``), ``first_word`` and ``last_word`` (their smallest and
     largest word position, NULL without any), ``base_labels``, ``labels`` (with those of all signature rules; both distinct,
-    sorted and joined by commas, empty if none) and ``score``, the certainty of the best detection from 0 to 1. NULL texts
+    sorted and joined by commas, empty if none; two sentences tell a licence together if at most 2,000 bytes lie between them) and ``score``, the certainty of the best detection from 0 to 1. NULL texts
     count as empty. Repeated rows give repeated results; other columns are ignored.
     """
     return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).mapInArrow(

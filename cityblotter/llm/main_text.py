@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,6 +24,10 @@ BOILERPLATE = re.compile(
 #: Names of parts that are never a layout around the article, however much text they hold.
 FIRM = re.compile(
     r"(?:^|[\s_-])(?:comments?|consent|cookies?|disqus|gdpr|promo|promoted|related|replies|respond|sponsor(?:ed)?)(?:$|[\s_-])", re.I)
+#: Names of small parts that also stand on the layout around an article; they don't tell by themselves that a part is none.
+AMBIGUOUS = frozenset("newsletter notice share sharing social subscribe widget".split())
+#: Letters of scripts that put no blanks between words; about two of them make a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 #: Names that tell what a part has, or its state, not what it is; page builders also put every paragraph into a "widget".
 TRAITS = re.compile(r"(?<!\S)(?:(?:with|without|has|no)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled)(?!\S)|elementor-widget(?=[\s-]|$))", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
@@ -138,6 +143,7 @@ class _Blocks(HTMLParser):
         self.parts: list[list] = []  # what looks like boilerplate: [the part around it, never a layout, is a layout]
         self.stories: list[int] = []  # the part around each <article>
         self.links, self.fresh = 0, True
+        self.tags: Counter[str] = Counter()  # how often each tag is open
 
     def _depth(self) -> tuple[int, int, int, int]:
         return self.open[-1][1:] if self.open else (0, 0, -1, -1)
@@ -167,9 +173,11 @@ class _Blocks(HTMLParser):
             story = len(self.stories) - 1
         edge = tag in EDGES or tag == "header" and not article
         if not page and (edge or BOILERPLATE.search(names)):
-            firm = edge and tag != "form" or bool(FIRM.search(names)) or any(BOILERPLATE.fullmatch(n) for n in names.split())
+            firm = edge and tag != "form" or bool(FIRM.search(names)) or any(
+                BOILERPLATE.fullmatch(n) and n.lower() not in AMBIGUOUS for n in names.split())
             self.parts.append([part, firm, False])
             part = len(self.parts) - 1
+        self.tags[tag] += 1
         self.open.append((tag, skipped, article + (tag in ("article", "main") or not page and bool(ARTICLE.search(names))),
                           part, story))
 
@@ -182,8 +190,11 @@ class _Blocks(HTMLParser):
         self.fresh |= tag not in INLINE
         if tag == "a":
             self.links = max(0, self.links - 1)
+        if not self.tags[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
+                self.tags.subtract(part[0] for part in self.open[at:])
                 del self.open[at:]
                 break
             if self.open[at][0] in ("article", "body") and tag in ("p", "span", "li"):
@@ -245,9 +256,14 @@ def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
             for text, (_, linked, article, part, _) in zip(texts, parser.blocks) if text]
 
 
+def count_words(text: str) -> int:
+    unspaced = 0 if text.isascii() else sum(len(run) for run in UNSPACED.findall(text))
+    return text.count(" ") + 1 + unspaced // 2
+
+
 def block_features(blocks: list[tuple[str, float, bool, bool]]) -> np.ndarray:
     """A row per block, in the order of the labelled table's columns."""
-    own = np.array([[text.count(" ") + 1, density] for text, density, _, _ in blocks], float).reshape(-1, 2)
+    own = np.array([[count_words(text), density] for text, density, _, _ in blocks], float).reshape(-1, 2)
     none = np.zeros((1, 2))
     return np.hstack([own, np.vstack([none, own[:-1]])[:len(own)], np.vstack([own[1:], none])[:len(own)],
                       np.array([[a, b] for _, _, a, b in blocks], float).reshape(-1, 2)])

@@ -347,3 +347,31 @@ def test_main_text_inside_layouts(spark):
     texts = {row["page_id"]: row["text"].split("\n\n") for row in extract_main_text(table).collect()}
     for i in range(len(pages)):
         assert texts[i][-2:] == [story, story[::-1]] and texts[i][:-2] in ([], ["High water"]), (i, texts[i])
+
+
+def test_signatures_inside_others_by_definition():
+    rules = signature_rules()
+    rng = random.Random(1)
+    words = "mit license under the apache license version 2 0 gnu general public license v3 cc by nc 4 0 bsd licensed lgpl".split()
+    for _ in range(40):
+        text = " ".join(rng.choice(words) for _ in range(120)).encode()
+        matches = sorted((-priority, m.start() - m.end(), m.start(), m.end(), label, certainty)
+                         for priority, label, pattern, certainty, _ in rules for m in pattern.finditer(text))
+        kept = []
+        for _, _, start, end, label, certainty in sorted(matches, key=lambda m: m[:4]):
+            if not any(a <= start and end <= b for a, b, _, _ in kept):
+                kept.append((start, end, label, certainty))
+        assert [k[:2] for k in detect(text, rules)] == [k[:2] for k in kept]
+
+
+@pytest.mark.parametrize("layout", ['class="widget Blog"', 'class="newsletter"', 'class="share content"', 'id="notice"', 'id="page"'])
+def test_articles_in_layouts_named_like_small_parts(spark, layout):
+    english = ["The harbour council met on Tuesday to discuss the new ferry line that will link both shores from next spring on.",
+               "Most residents welcomed the plan, although some worry about the noise and the traffic near the old pier."]
+    chinese = ["市议会星期二开会讨论新的渡轮航线，这条航线明年春天起将连接两岸。" * 3, "大多数居民欢迎这个计划，但也有人担心旧码头附近的噪音和交通。" * 3]
+    page = "<body><nav><a href=/>Home</a></nav><div %s>%s</div><div class=notice>We moved.</div><footer>Copyright</footer></body>"
+    rows = [(i, "", page % (layout, "".join(f"<p>{p}</p>" for p in text))) for i, text in enumerate((english, chinese))]
+    # Tags that are never closed, and end tags of none that is open: time must not grow with the square of their number.
+    rows.append((2, "", "<div><p>word <b>x</b></i></em></u> " * 20_000))
+    got = found(extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id", "text")
+    assert got[:2] == [(0, "\n\n".join(english)), (1, "\n\n".join(chinese))]
