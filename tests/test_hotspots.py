@@ -21,7 +21,11 @@ def by_definition(rows):
     for kind, key, x, y in rows:
         places[kind, x, y].append(key)
     total = {k: sum(r[0] == k for r in rows) for k in {r[0] for r in rows}}
-    around = {p: [q for q in places if near(p[1:], q[1:])] for p in places}
+    rows_of_map = defaultdict(list)  # strips wider than the radius
+    for p in places:
+        rows_of_map[int(p[2] * 1000 // 1)].append(p)
+    around = {p: [q for strip in (-1, 0, 1) for q in rows_of_map[int(p[2] * 1000 // 1) + strip]
+                  if abs(p[1] - q[1]) < 1 and near(p[1:], q[1:])] for p in places}
     core = {p for p in places if (n := sum(len(places[q]) for q in around[p] if q[0] == p[0])) >= 10 and 5000 * n >= total[p[0]]}
     cluster = {}
     for start in core:
