@@ -192,3 +192,56 @@ def upsert_fire_feed(spark: SparkSession, tables_root: str, store_root: str | No
 def upsert_crime_feed(spark: SparkSession, tables_root: str, store_root: str | None = None) -> DataFrame:
     """Stored staged crime reports with newly fetched records merged in by report number; see :func:`upsert_fire_feed`."""
     return _upserted(spark, tables_root, "crime", store_root)
+
+
+# ---------------------------------------------------------------- history of fetched incidents
+
+_FETCHED = "address string, fire_type string, datetime timestamp_ntz, latitude decimal(25,20), longitude decimal(25,20)"
+HISTORY_TABLES = {
+    "fetched_incidents": f"incident_number string, fetched_at timestamp_ntz, fetch_id long, {_FETCHED}",
+    "versions": f"incident_number string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, {_FETCHED}",
+}
+
+
+def create_fire_history(spark: SparkSession, history_root: str, expected_records: int) -> None:
+    """An empty stored history, in buckets by incident number."""
+    edition = Edition(spark, history_root)
+    for name, schema in HISTORY_TABLES.items():
+        edition.create(name, schema, "incident_number", buckets_for(expected_records))
+    for name in ("applied_pages", "quarantine"):
+        edition.create(name, *refresh.UPDATE_TABLES[name])
+    edition.publish()
+
+
+def extend_stored_history(spark: SparkSession, history_root: str, records: DataFrame) -> bool:
+    """Add fetched fire records to the stored history; False if all their pages are in it already.
+
+    Every typed record is kept beside the versions, so a page that arrives late can split a version or start an earlier one.
+    Only versions of incidents in the new records are built again, and only their buckets are written.
+    """
+    edition = Edition(spark, history_root)
+    records, pages = _pending(edition, records.where(F.col("feed") == "fire"))
+    if pages.isEmpty():
+        return False
+    fetched = materialize(spark, feeds.typed_fetched_fire(records).select("incident_number", *WRITER, *feeds.FIRE_ATTRS), "fetched-incidents")
+    touched = fetched.select("incident_number").distinct()
+    edition.merge("fetched_incidents", fetched, touched.limit(0))
+    known = edition.prepared("fetched_incidents").join(touched, "incident_number", "left_semi")
+    versions = materialize(spark, feeds._version_history(known, "incident_number", feeds.FIRE_ATTRS), "incident-versions")
+    edition.merge("versions", versions, touched)
+    _note_pages(edition, records, pages)
+    edition.publish()
+    return True
+
+
+def fire_attribute_history(spark: SparkSession, tables_root: str, history_root: str | None = None) -> DataFrame:
+    """Versions of each fetched fire incident's attributes with the times they held, from a stored table.
+
+    With ``history_root`` the history stored there is extended; only a first run creates it.
+    """
+    root = history_root or _own_folder(spark, "cityblotter_fire_history", tables_root)
+    records = read_table(spark, tables_root, "feed_records")
+    if history_root is None or "versions" not in Edition(spark, root):
+        create_fire_history(spark, root, records.count())
+    extend_stored_history(spark, root, records)
+    return Edition(spark, root).table("versions")
