@@ -184,16 +184,10 @@ def _links(spark: SparkSession, distinct: DataFrame, size: int, n: int, threshol
         .withColumn("tile", F.monotonically_increasing_id()), "vector-tiles")
     # Unit vectors whose cosine reaches the threshold differ by at most this in any direction.
     reach = float(np.sqrt(2 - 2 * threshold)) + 1e-6
-    cells = lambda high: F.explode(F.sequence(F.floor(F.col("low") / reach), F.floor(high / reach))).alias("cell")
-    a = tiles.select(F.col("tile").alias("a"), "high", cells(F.col("high") + reach))
-    b = tiles.select(F.col("tile").alias("b"), F.col("low").alias("from"), F.col("high").alias("to"), F.explode(F.sequence(
-        F.floor(F.col("low") / reach), F.floor(F.col("high") / reach))).alias("cell"), F.col("low"))
-    starts = tiles.select(F.col("tile").alias("a"), F.col("low").alias("a_low"))
-    pairs = (a.join(b, "cell").filter(F.col("from") <= F.col("high") + reach).join(starts, "a")
-             .filter((F.col("a_low") < F.col("from")) | ((F.col("a_low") == F.col("from")) & (F.col("a") <= F.col("b"))))
-             .select("a", "b").distinct())
-    side = lambda name: tiles.select(F.col("tile").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("nodes", "copies", "vectors")))
-    work = (pairs.join(side("a"), "a").join(side("b"), "b").repartition(F.col("a"), F.col("b"))
-            .select(F.col("a") == F.col("b"), "nodes_a", "nodes_b", "copies_a", "copies_b", "vectors_a", "vectors_b"))
+    side = lambda name: tiles.select(*(F.col(c).alias(f"{c}_{name}") for c in tiles.columns))
+    first = F.struct("low_a", "tile_a") <= F.struct("low_b", "tile_b")
+    # Every task reads its share of the tiles from the stored table; shuffling them would write each tile once for each partner.
+    work = (side("a").join(side("b").hint("shuffle_replicate_nl"), first & (F.col("low_b") <= F.col("high_a") + reach))
+            .select(F.col("tile_a") == F.col("tile_b"), "nodes_a", "nodes_b", "copies_a", "copies_b", "vectors_a", "vectors_b"))
     shared = spark.sparkContext.broadcast(basis)
     return materialize(spark, work.mapInArrow(_compare(shared, threshold), "x long, y long, links long"), "vector-links")

@@ -375,3 +375,20 @@ def test_articles_in_layouts_named_like_small_parts(spark, layout):
     rows.append((2, "", "<div><p>word <b>x</b></i></em></u> " * 20_000))
     got = found(extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id", "text")
     assert got[:2] == [(0, "\n\n".join(english)), (1, "\n\n".join(chinese))]
+
+
+def test_vector_tiles_are_compared_without_shuffling_them(spark, monkeypatch):
+    from cityblotter.llm import near_vectors as module
+
+    plans = {}
+
+    def noted(session, df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(session, df, purpose)
+
+    materialize = module.materialize
+    monkeypatch.setattr(module, "materialize", noted)
+    rows = spark.createDataFrame([(i, [1.0, i / 100]) for i in range(4)] + [(9, [-1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in module.near_vectors(spark, rows).collect()}
+    assert found == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 9: (0, 9)}
+    assert "Exchange" not in plans["vector-links"]
