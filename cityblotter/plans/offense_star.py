@@ -31,7 +31,7 @@ def build_offense_star(crime_landed: DataFrame, neighborhoods: DataFrame) -> dic
                      stable_key(*OFFENSE_TYPE).alias("offense_type_id"), stable_key(*PATROL_AREA).alias("patrol_area_id"),
                      F.col("_100_block_address").alias("address"), "longitude", "latitude")
     tagged = star.tag_neighborhoods(facts, staging.distinct_polygons(neighborhoods))
-    fact = tagged.withColumn("neighborhood_id", F.when(F.col("geometry").isNotNull(), star.neighborhood_key())).drop(*star.POLYGON_ATTRS)
+    fact = tagged.drop(*star.POLYGON_ATTRS)
     return {
         "dim_offense_type": o.select(stable_key(*OFFENSE_TYPE).alias("offense_type_id"), *OFFENSE_TYPE).distinct(),
         "dim_patrol_area": o.select(stable_key(*PATROL_AREA).alias("patrol_area_id"), *PATROL_AREA).distinct(),

@@ -35,3 +35,15 @@ def test_refresh_overwrites_and_is_idempotent(spark, tiny, scratch):
     assert first["fact_incident"] == star.all_incidents(fire, crime, hoods).count()
     undated = refresh.read_star(spark, scratch)["dim_date"].where(F.col("datetime").isNull()).count()
     assert undated <= 1
+
+
+def test_tagged_incidents_carry_the_key_of_their_polygon(spark):
+    """A square and two points made up for the test."""
+    from cityblotter.plans import staging, star
+
+    hoods = spark.createDataFrame([(1, "d", "n", "Polygon", "[[[0, 0], [0.01, 0], [0.01, 0.01], [0, 0.01], [0, 0]]]")],
+                                  "objectid long, l_hood string, s_hood string, geometry_type string, coordinates string")
+    points = spark.createDataFrame([(0.005, 0.005), (0.015, 0.005)], "longitude double, latitude double")
+    tagged = star.tag_neighborhoods(points, staging.distinct_polygons(hoods)).collect()
+    key = star.neighborhood_dimension(hoods).first()["neighborhood_id"]
+    assert {r["longitude"]: r["neighborhood_id"] for r in tagged} == {0.005: key, 0.015: None}
