@@ -1,4 +1,5 @@
 import json
+import re
 from decimal import Decimal
 
 
@@ -116,3 +117,10 @@ def test_a_map_replaced_under_the_same_path_is_used_at_once(spark, scratch):
     assert districts("old", 0) == {0.5: "old", 1.5: None}
     assert districts("new", 1) == {0.5: None, 1.5: "new"}
     assert districts("old", 0) == {0.5: "old", 1.5: None}
+
+
+def test_coordinates_become_doubles_once_for_each_point(spark):
+    pts = spark.createDataFrame([(Decimal("1"), Decimal("1"))], "longitude decimal(25,20), latitude decimal(25,20)")
+    plan = join_points_to_polygons(pts, _layer(spark), ["name"])._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "exists(" in condition and not re.search(r"cast\((longitude|latitude)#\d+L? as double\)", condition)
