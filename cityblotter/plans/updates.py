@@ -100,12 +100,17 @@ def read_incidents(spark: SparkSession, star_root: str) -> DataFrame:
     """The stored star as one row per incident, found through its keys, with how fetched records changed it."""
     edition = Edition(spark, star_root)
     t = edition.table
-    rows = (t("fact_incident").join(t("dim_incident_type"), "incident_type_id").join(t("dim_date").select("date_id", "datetime"), "date_id")
+    # One join for both detail tables: with one for each, all rows of the other feed would meet at the key NULL.
+    details = t("dim_fire_details").select(F.lit(True).alias("is_fire"), F.col("fire_detail_id").alias("detail_id"),
+                                           F.col("incident_number").alias("record_key"), F.col("fire_type").alias("detail")).union(
+        t("dim_crime_details").select(F.lit(False), "crime_detail_id", "report_number", "offense"))
+    facts = t("fact_incident").select("incident_type_id", "date_id", "neighborhood_id", "address", F.col("fire_detail_id").isNotNull().alias("is_fire"),
+                                      F.coalesce("fire_detail_id", "crime_detail_id").alias("detail_id"))
+    rows = (facts.join(t("dim_incident_type"), "incident_type_id").join(t("dim_date").select("date_id", "datetime"), "date_id")
             .join(t("dim_neighborhood").select("neighborhood_id", "neighborhood"), "neighborhood_id", "left")
-            .join(t("dim_fire_details").select("fire_detail_id", "fire_type", "incident_number"), "fire_detail_id", "left")
-            .join(t("dim_crime_details").select("crime_detail_id", "offense", "report_number"), "crime_detail_id", "left"))
-    incidents = (rows.groupBy("incident_type", F.coalesce("incident_number", "report_number").alias("record_key"))
-                 .agg(F.first("datetime").alias("datetime"), F.first(F.coalesce("fire_type", "offense")).alias("detail"),
+            .join(details, ["is_fire", "detail_id"], "left"))
+    incidents = (rows.groupBy("incident_type", "record_key")
+                 .agg(F.first("datetime").alias("datetime"), F.first("detail").alias("detail"),
                       F.first("address").alias("address"), F.count("*").alias("fact_rows"),
                       F.sort_array(F.collect_set("neighborhood")).alias("neighborhoods")))
     written = t("written_incidents").select("incident_type", "record_key", "change")
