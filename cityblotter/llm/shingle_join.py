@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityblotter.llm.textarrays import U, mix, shingle_hashes, text_chunks
@@ -100,7 +100,15 @@ def frequent_shingles(spark: SparkSession, docs: DataFrame, text: str, size: int
     counts = materialize(spark, docs.select(F.col(text)).mapInArrow(_local_counts(size), "token long, n long")
                          .groupBy("token").agg(F.sum("n").alias("n")), "shingle-counts")
     total = counts.filter("token IS NULL").agg(F.sum("n")).first()[0] or 0
-    least = max(LEAST_FREQUENT, total // FREQUENT_LIMIT + 1)
+    # No more than the limit can stand in ``most`` documents. Fewer documents will do for as long as the limit holds.
+    most = max(LEAST_FREQUENT, total // FREQUENT_LIMIT + 1)
+    least, held = most, 0
+    for row in (counts.filter("token IS NOT NULL").filter(F.col("n") >= LEAST_FREQUENT)
+                .groupBy(F.least("n", F.lit(most)).alias("n")).agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).collect()):
+        held += row["shingles"]
+        if held > FREQUENT_LIMIT:
+            break
+        least = row["n"]
     table = counts.filter("token IS NOT NULL").filter(F.col("n") >= least).select("token").toArrow()
     return np.sort(table.column(0).to_numpy().view(np.uint64))
 
@@ -145,6 +153,7 @@ def _profiles(size: int, percent: int, frequent):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
+        signed: set[int] = set()
         for batch in batches:
             for first, token, text, at in _sets(batch.column(1), size, 1 << 21):
                 n = len(at) - 1
@@ -156,11 +165,14 @@ def _profiles(size: int, percent: int, frequent):
                 bit = (mix(token) >> U(20)).astype(np.int64) % (64 * words)[text]
                 odd = np.bincount(64 * begin[text] + bit, minlength=64 * begin[-1]) & 1
                 bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                signs = [signatures(token[a:b], hit[a:b], percent) for a, b in zip(at[:-1], at[1:])]
+                node = _set_keys(token, at)
+                # Exact copies are one node, which signs once for all its rows of this task.
+                signs = [signatures(token[a:b], hit[a:b], percent) if k not in signed and not signed.add(k) else token[:0]
+                         for k, a, b in zip(node.tolist(), at[:-1], at[1:])]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
                 flat = np.concatenate(signs) if signs else np.zeros(0, U)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), pa.array(_set_keys(token, at)), pa.array(sizes.astype(np.int64)),
+                    [batch.column(0).slice(first, n), pa.array(node), pa.array(sizes.astype(np.int64)),
                      pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(bits)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))], schema=schema)
     return run
@@ -233,15 +245,21 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
     nodes = materialize(spark, profiles.filter("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.first("bits").alias("bits")), "shingle-sets")
 
-    signed = profiles.select(F.explode("signs").alias("sign"), "node")
-    shared = signed.groupBy("sign").agg(F.min("node").alias("first"), F.max("node").alias("last"),
-                                        F.count("*").alias("members")).filter("first < last").drop("first", "last")
-    members = materialize(spark, signed.join(shared, "sign").distinct(), "shared-signatures")
+    signed = profiles.select(F.explode("signs").alias("sign"), "node", "n")
+    group = Window.partitionBy("sign")
+    members = materialize(spark, signed.withColumns({
+        "first": F.min("node").over(group), "last": F.max("node").over(group), "members": F.count("*").over(group)})
+        .filter("first < last").drop("first", "last").distinct(), "shared-signatures")
 
     def matches(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (x, y) of sets, those that reach the threshold."""
-        pairs = materialize(spark, pairs.distinct().join(nodes.alias("a"), F.col("x") == F.col("a.node"))
-                            .join(nodes.alias("b"), F.col("y") == F.col("b.node")).filter(_may_match(percent))
+        pairs = materialize(spark, pairs.distinct(), "candidates")
+        sides = nodes
+        if pairs.count() <= BROADCAST_IDS // 2:
+            ends = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct()
+            sides = nodes.join(F.broadcast(ends), "node", "left_semi")
+        pairs = materialize(spark, pairs.join(sides.alias("a"), F.col("x") == F.col("a.node"))
+                            .join(sides.alias("b"), F.col("y") == F.col("b.node")).filter(_may_match(percent))
                             .select("x", "y", F.col("a.doc_id").alias("i"), F.col("b.doc_id").alias("j")), "pairs")
         wanted = materialize(spark, pairs.select(F.col("i").alias("doc_id")).union(pairs.select("j")).distinct(), "wanted-documents")
         if wanted.count() <= BROADCAST_IDS:
@@ -254,21 +272,27 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
                         (F.size("s") + F.size("t")).alias("total")))
         return both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("x", "y")
 
-    small = members.filter(F.col("members") <= LARGE_GROUP).select("sign", "node")
-    large = members.filter(F.col("members") > LARGE_GROUP).select("sign", "node")
+    def stars(members: DataFrame, centres: DataFrame, seeds: range) -> DataFrame:
+        """Pairs of each group's ``members`` with a few of its ``centres``, if similar in size; bitmaps travel only to these."""
+        pivots = centres.groupBy("sign").agg(F.array_distinct(F.array(*(
+            F.min_by(F.struct("node", "n"), F.xxhash64("node", F.lit(k))) for k in seeds))).alias("pivots"))
+        return (members.alias("a").join(pivots, "sign").select("a.node", "a.n", F.explode("pivots").alias("b"))
+                .filter((F.col("node") != F.col("b.node")) & (100 * F.least("n", "b.n") >= percent * F.greatest("n", "b.n")))
+                .select(F.least("node", "b.node").alias("x"), F.greatest("node", "b.node").alias("y")))
+
+    small = members.filter(F.col("members") <= LARGE_GROUP).select("sign", "node", "n")
+    large = members.filter(F.col("members") > LARGE_GROUP).select("sign", "node", "n")
     # A large group is compared with a few of its members. They come from hashes of the sets, so groups that overlap mostly
     # choose alike, and each set is verified against all of them that it may match.
-    pivots = large.groupBy("sign").agg(F.array_distinct(F.array(*(
-        F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(PIVOTS)))).alias("pivots"))
-    stars = large.join(pivots, "sign").select(F.col("node").alias("x"), F.explode("pivots").alias("y")).filter("x <> y")
-    pairs = (small.select("sign", F.col("node").alias("x")).join(small.select("sign", F.col("node").alias("y")), "sign")
-             .filter("x < y").select("x", "y").union(stars))
+    pairs = (small.alias("a").join(small.alias("b"), (F.col("a.sign") == F.col("b.sign")) & (F.col("a.node") < F.col("b.node"))
+                                   & _similar_sizes(percent))
+             .select(F.col("a.node").alias("x"), F.col("b.node").alias("y")).union(stars(large, large, range(PIVOTS))))
     links = materialize(spark, matches(pairs), "links")
     groups = connected_components(spark, links, "x", "y")
 
     def open_groups(groups: DataFrame) -> DataFrame:
         """Members of large groups that lie in several components, with the component that holds most of the group."""
-        placed = (large.select("sign", "node").join(groups, "node", "left")
+        placed = (large.join(groups, "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
         held = placed.groupBy("sign", "component").count().groupBy("sign").agg(
             F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
@@ -276,14 +300,11 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
 
     rest = materialize(spark, open_groups(groups), "open-groups")
     if not rest.isEmpty():
-        more = rest.filter("component = main").groupBy("sign").agg(F.array_distinct(F.array(*(
-            F.min_by("node", F.xxhash64("node", F.lit(PIVOTS + k))) for k in range(MORE_PIVOTS)))).alias("pivots"))
-        stars = (rest.filter("component <> main").select("sign", F.col("node").alias("x")).join(more, "sign")
-                 .select("x", F.explode("pivots").alias("y")).filter("x <> y"))
-        links = links.union(materialize(spark, matches(stars), "links"))
+        more = stars(rest.filter("component <> main"), rest.filter("component = main"), range(PIVOTS, PIVOTS + MORE_PIVOTS))
+        links = links.union(materialize(spark, matches(more), "links"))
         groups = connected_components(spark, links, "x", "y")
         rest = open_groups(groups)
-    rest = materialize(spark, rest.join(nodes.select("node", "n", "bits"), "node")
+    rest = materialize(spark, rest.join(nodes.select("node", "bits"), "node")
                        .select("sign", "node", "component", "main", "n", *_bit_columns(percent)), "open-groups")
     if not rest.isEmpty():
         # Of two members in different components, one is outside the component that holds most of the group.

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cityblotter.llm import shingle_join
 from cityblotter.llm.licenses import EDGE, GAP, STRETCH, by_word, detect, possible, scan_licenses, signature_rules
 from cityblotter.llm.main_text import extract_main_text
 from cityblotter.llm.mixing import mix_sources, take_mixture
@@ -98,6 +99,15 @@ def test_shingle_components_of_large_groups(spark):
     assert found(shingle_components(spark, spark.createDataFrame(rows, SCHEMA)), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_frequent_shingles_of_long_texts(spark, monkeypatch):
+    """As many shingles count as frequent as the limit allows, however many rare ones the texts hold."""
+    monkeypatch.setattr(shingle_join, "FREQUENT_LIMIT", 4)
+    monkeypatch.setattr(shingle_join, "LEAST_FREQUENT", 2)
+    rows = [(" ".join(["one two three four five", *(f"w{i}x{k}" for k in range(40))]),) for i in range(3)]
+    docs = spark.createDataFrame(rows, "text string").coalesce(1)
+    assert len(shingle_join.frequent_shingles(spark, docs, "text", 5)) == 1
+
+
 @pytest.mark.parametrize("percent", [1, 10, 20, 30, 50, 75])
 def test_alike_sets_of_frequent_shingles_share_a_signature(percent):
     draw = np.random.default_rng(percent)
