@@ -68,15 +68,28 @@ def _set_keys(token: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(token ^ U(0x5851F42D4C957F2D)), at) + np.diff(at).astype(U)).view(np.int64)
 
 
+def _repeated(parts: list[np.ndarray]) -> tuple[int, np.ndarray, np.ndarray]:
+    """(number of all values, values that stand in ``parts`` more than once, how often each does); empties ``parts``.
+
+    Sorts one copy in place, as most values are single and further arrays of their length would take most of a task's memory.
+    """
+    value = np.concatenate(parts)
+    parts.clear()
+    value.sort()
+    same = np.zeros(len(value) + 1, np.int8)
+    np.equal(value[1:], value[:-1], out=same[1:-1].view(bool))
+    begin, end = np.flatnonzero(same[1:] > same[:-1]), np.flatnonzero(same[1:] < same[:-1])
+    return len(value), value[begin], end - begin + 1
+
+
 def _local_counts(size: int):
     """Shingles that several different sets of one partition hold, with their number, and a total under token NULL."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report(parts: list[np.ndarray]) -> pa.RecordBatch:
-            token, n = np.unique(np.concatenate(parts), return_counts=True)
-            more = n > 1
+            total, token, n = _repeated(parts)
             return pa.RecordBatch.from_arrays(
-                [pa.array([None, *token[more].view(np.int64).tolist()], pa.int64()),
-                 pa.array(np.concatenate([[n.sum()], n[more]]), pa.int64())], ["token", "n"])
+                [pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(token.view(np.int64))]),
+                 pa.array(np.append(total, n), pa.int64())], ["token", "n"])
 
         seen: set[int] = set()
         parts, held = [], 0
@@ -88,7 +101,7 @@ def _local_counts(size: int):
                 held += len(parts[-1])
                 if held > 6_000_000:
                     yield report(parts)
-                    parts, held = [], 0
+                    held = 0
                     seen.clear()
         if parts:
             yield report(parts)
@@ -290,20 +303,22 @@ def shingle_components(spark: SparkSession, docs: DataFrame, id_column: str = "d
     links = materialize(spark, matches(pairs), "links")
     groups = connected_components(spark, links, "x", "y")
 
-    def open_groups(groups: DataFrame) -> DataFrame:
-        """Members of large groups that lie in several components, with the component that holds most of the group."""
-        placed = (large.join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
+    def open_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+        """Members of groups that lie in several components, with the component that holds most of the group."""
+        # A set stands in many groups; its component is looked up once for all of them.
+        sets = members.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("sign").alias("signs"))
+        placed = materialize(spark, sets.join(groups, "node", "left").select(
+            F.explode("signs").alias("sign"), "node", "n", F.coalesce("component", "node").alias("component")), "placed-sets")
         held = placed.groupBy("sign", "component").count().groupBy("sign").agg(
             F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
         return placed.join(held.filter("components > 1").drop("components"), "sign")
 
-    rest = materialize(spark, open_groups(groups), "open-groups")
+    rest = materialize(spark, open_groups(large, groups), "open-groups")
     if not rest.isEmpty():
         more = stars(rest.filter("component <> main"), rest.filter("component = main"), range(PIVOTS, PIVOTS + MORE_PIVOTS))
         links = links.union(materialize(spark, matches(more), "links"))
         groups = connected_components(spark, links, "x", "y")
-        rest = open_groups(groups)
+        rest = open_groups(rest, groups)
     rest = materialize(spark, rest.join(nodes.select("node", "bits"), "node")
                        .select("sign", "node", "component", "main", "n", *_bit_columns(percent)), "open-groups")
     if not rest.isEmpty():

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -99,6 +100,18 @@ def test_shingle_components_of_large_groups(spark):
     assert found(shingle_components(spark, spark.createDataFrame(rows, SCHEMA)), "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_repeated_values_are_counted_in_little_memory():
+    values = np.random.default_rng(5).integers(0, 2**63, 1_000_000, dtype=np.uint64)
+    parts = [values, values[:3], values[:1], np.zeros(0, np.uint64)]
+    tracemalloc.start()
+    total, value, n = shingle_join._repeated(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 1_000_004 and dict(zip(value.tolist(), n.tolist())) == dict(zip(values[:3].tolist(), (3, 2, 2)))
+    assert peak < 2 * values.nbytes
+    assert [len(x) for x in shingle_join._repeated([values[:0]])[1:]] == [0, 0]
+
+
 def test_frequent_shingles_of_long_texts(spark, monkeypatch):
     """As many shingles count as frequent as the limit allows, however many rare ones the texts hold."""
     monkeypatch.setattr(shingle_join, "FREQUENT_LIMIT", 4)
