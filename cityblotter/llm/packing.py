@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityblotter.llm.tokens import VOCABULARY, batches_of_texts, shared_encoder
+from cityblotter.llm.tokens import VOCABULARY, runs_of_texts, shared_encoder
 from cityblotter.session import materialize
 
 CAPACITY = 2048
@@ -75,13 +75,18 @@ def _pieces(path: str):
                         ("doc_tokens", pa.int64()), ("number", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = shared_encoder(path, ids=True), TaskContext.get().partitionId() << 32
+        encoder, number = shared_encoder(path), TaskContext.get().partitionId() << 32
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for first, texts in batches_of_texts(batch.column(1)):
+            for first, texts in runs_of_texts(batch.column(1)):
                 rows = []
-                for doc, parts in zip(batch.column(0).slice(first, len(texts)).to_pylist(), encoder.encode(texts)):
-                    ids = b"".join(parts) + end
+                words, word, begin, known = encoder.encode(texts)
+                size = np.diff(begin)[word]
+                stop = np.append(0, np.cumsum(size))
+                found = known[np.repeat(begin[word] - stop[:-1], size) + np.arange(stop[-1])]
+                cut = stop[words].tolist()
+                for doc, i, j in zip(batch.column(0).slice(first, len(texts)).to_pylist(), cut, cut[1:]):
+                    ids = found[i:j].tobytes() + end
                     for at in range(0, len(ids), 4 * CAPACITY):
                         piece = ids[at:at + 4 * CAPACITY]
                         rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, number))

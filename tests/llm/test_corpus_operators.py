@@ -8,10 +8,11 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cityblotter.llm import shingle_join
+from cityblotter.llm import shingle_join, tokens
 from cityblotter.llm.licenses import EDGE, GAP, STRETCH, by_word, detect, possible, scan_licenses, signature_rules
 from cityblotter.llm.main_text import extract_main_text
 from cityblotter.llm.mixing import mix_sources, take_mixture
@@ -226,6 +227,22 @@ def test_tokens_and_packing(spark, docs, none, rows):
     assert closest_fill(np.bincount([3, 3, 5, 7, 9], minlength=20), 16) in ({9: 1, 7: 1}, {3: 2, 5: 1}, {7: 1, 9: 1})
 
 
+def test_word_encoder_keeps_few_words_and_encodes_letters_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.expandvars(VOCABULARY))
+    monkeypatch.setattr(tokens, "MAX_KEPT_WORDS", 40)
+    encoder = tokens.WordEncoder(VOCABULARY)
+    for text in ["Straße straße, STRASSE! œuvre Œuvre ĳs İzmir ŉ µm ªº ǅ ñandú n\u0303 Été", "ΣΑΣ Σας it's don't 3rd a1 naïve,naïve <|endoftext|>x",
+                 " ".join(f"{a}{b}é {a}{b}" for a in "abcdefgh" for b in "klmnopq"), "Straße again\n\nit's  "]:
+        ends, word, at, ids = encoder.encode(pa.array([text, None]))
+        assert [i for w in word for i in ids[at[w]:at[w + 1]].tolist()] == library.encode(text, add_special_tokens=False).ids
+        assert ends.tolist() == [0, len(word) - 1, len(word)] and len(encoder.kept) <= 40
+    known = len(encoder.kept)
+    encoder.encode(pa.array(["again Again AGAIN, again."]))
+    assert len(encoder.kept) == known
+
+
 def test_mixing(spark, docs, none):
     mixed = mix_sources(spark, docs)
     assert found(mixed, "doc_id", "epochs", "size") == found(mix_sources(spark, docs), "doc_id", "epochs", "size")
