@@ -89,8 +89,8 @@ class _Runs:
         self.ids, self.anchor, self.content = ids, empty.view(U), empty.view(U)
         if len(self.data) < LENGTH:
             return
-        at = np.arange(len(self.data) - ANCHOR + 1)
-        low, width, span = span_hashes(self.prefix, at, at + ANCHOR), 1, LENGTH - ANCHOR + 1
+        every = len(self.data) - ANCHOR + 1
+        low, width, span = span_hashes(self.prefix, slice(every), slice(ANCHOR, every + ANCHOR)), 1, LENGTH - ANCHOR + 1
         while width * 2 <= span:
             low, width = np.minimum(low[:-width], low[width:]), width * 2
         if width < span:

@@ -64,8 +64,11 @@ def byte_prefix_hashes(data: np.ndarray) -> np.ndarray:
     return prefix_hashes(_CODES[data])
 
 
-def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the substrings [start, end), the same wherever the substring stands."""
+def span_hashes(prefix: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """Hash of the substrings [start, end), the same wherever the substring stands.
+
+    Places that follow each other may be given as slices, which are read faster.
+    """
     return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start])
 
 

@@ -21,6 +21,7 @@ from cityblotter.llm.packing import closest_fill, pack_documents
 from cityblotter.llm.repeated_text import LENGTH, find_repeated_text, remove_repeated_text, repeated_windows
 from cityblotter.llm.repetition import longest_repeats, repetition_rules
 from cityblotter.llm.shingle_join import drop_near_copies, shingle_components, signatures
+from cityblotter.llm.textarrays import byte_prefix_hashes, span_hashes
 from cityblotter.llm.tokens import VOCABULARY, token_prefixes, with_token_budget
 from cityblotter.llm.toxicity import drop_toxic, score_severity, train_severity
 
@@ -176,6 +177,12 @@ def test_repeated_text_tells_similar_hashes_apart(spark):
     assert find_repeated_text(spark, table).agg(F.sum("n_removed")).first()[0] == 0
 
 
+def test_hashes_of_neighbouring_spans_by_slices():
+    prefix, at = byte_prefix_hashes(np.frombuffer(b"some bytes, some bytes", np.uint8)), np.arange(19)
+    assert (span_hashes(prefix, slice(19), slice(4, 23)) == span_hashes(prefix, at, at + 4)).all()
+    assert (span_hashes(prefix, slice(0, 7), slice(4, 11)) == span_hashes(prefix, slice(12, 19), slice(16, 23))).all()
+
+
 def test_repeated_windows_sorts_long_common_prefixes():
     data = np.frombuffer((b"a" * 120 + b"b" + b"a" * 90), np.uint8)
     start = np.arange(len(data) - LENGTH + 1)
